@@ -1,0 +1,58 @@
+"""Connected components of an undirected graph."""
+
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.session import materialize
+
+MAX_EDGES_PER_TASK = 2_000_000
+
+
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, max_edges_per_task: int = MAX_EDGES_PER_TASK
+) -> DataFrame:
+    """Rewrite the `component` of `vertices` so that values linked by `edges` (a, b) become one.
+
+    While the graph is large, every vertex merges into its neighbour of lowest hash, which shrinks
+    it geometrically (Lacki, Mirrokni and Wlodarczyk, 2018). One task finishes what is left.
+    """
+    for step in itertools.count():
+        edges = materialize(edges.where(F.col("a") != F.col("b")))
+        remaining = edges.count()
+        if remaining == 0:
+            return vertices
+        if remaining <= max_edges_per_task:
+            roots = edges.repartition(1).mapInArrow(_roots, "vertex bigint, leader bigint")
+            return _follow(vertices, "component", roots)
+        ends = F.array("a", "b")
+        leaders = materialize(
+            edges.withColumn("vertex", F.explode(ends))
+            .withColumn("near", F.explode(ends))
+            .groupBy("vertex")
+            .agg(F.min_by("near", F.xxhash64(F.lit(step), "near")).alias("leader"))
+        )
+        vertices = materialize(_follow(vertices, "component", leaders))
+        edges = _follow(_follow(edges, "a", leaders), "b", leaders).distinct()
+
+
+def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    joined = rows.join(leaders.withColumnRenamed("vertex", column), column, "left")
+    return joined.withColumn(column, F.coalesce("leader", column)).select(*rows.columns)
+
+
+def _roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = pa.Table.from_batches(list(batches))
+    vertices, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    root = np.arange(len(vertices))
+    a, b = ends.reshape(2, -1)
+    while (a != b).any():
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+    yield pa.record_batch({"vertex": vertices, "leader": vertices[root]})
