@@ -8,17 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+SESSION_DEFAULTS = {
+    # Spark drops each intermediate result once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Deduplication has nearly as many groups as rows, so the small first-level map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Iterations and micro-batches repeat more plans than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "tillroll", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. Sizing is left to `spark-submit` or to `conf`."""
-    defaults = {
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-        "spark.ui.enabled": "false",
-    }
-    builder = SparkSession.builder.appName(app_name).config(map=defaults | dict(conf or {}))
+    builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | dict(conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

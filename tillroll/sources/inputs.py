@@ -66,11 +66,16 @@ def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(input_path(data_dir, table))
 
 
-def stream_input(
-    spark: SparkSession, data_dir: str, table: Table, files_per_batch: int = 1000
+def stream_files(
+    spark: SparkSession, path: str, table: Table, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A raw table as a stream of its Parquet files, oldest first."""
-    # The file source refuses the path of a single file but accepts a pattern that matches it.
-    pattern = f"{data_dir.rstrip('/')}/{{{table.name}.parquet}}"
+    """The Parquet files that land in a folder, as a stream of `table` rows, oldest file first."""
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    return reader.option("maxFileAge", "36500d").parquet(path)
+
+
+def stream_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A raw table as a stream."""
+    # The file source refuses the path of a single file but accepts a pattern that matches it.
+    return stream_files(spark, f"{data_dir.rstrip('/')}/{{{table.name}.parquet}}", table)
