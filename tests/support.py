@@ -35,7 +35,9 @@ def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def line(when: str | datetime | None = "2024-01-01 12:00", price: str | None = "1", **changes) -> dict:
+def line(
+    when: str | datetime | None = "2024-01-01 12:00", price: str | None = "1", **changes
+) -> dict:
     """A valid invoice line, with any column changed."""
     return {
         "invoice_no": "1",
@@ -127,4 +129,5 @@ def _close(a, b) -> bool:
 def pairwise_auc(labels, scores) -> float:
     """AUC by its definition, comparing every churner with every other customer."""
     labels, scores = np.asarray(labels), np.asarray(scores, float)
-    return float(np.mean(np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))) + 1) / 2
+    wins = np.sign(np.subtract.outer(scores[labels == 1], scores[labels == 0]))
+    return float(wins.mean() + 1) / 2

@@ -46,7 +46,7 @@ def test_later_lines_change_only_the_label(spark):
 def test_splits_have_exact_sizes_under_any_partitioning(spark, many_partitions):
     labelled = spark.range(1003).selectExpr("id AS customer_id", "int(id % 7 = 0) AS churned")
     split = frame(with_split_and_folds(labelled), "customer_id")
-    pd.testing.assert_frame_equal(split, frame(with_split_and_folds(labelled.repartition(3)), "customer_id"))
+    assert split.equals(frame(with_split_and_folds(labelled.repartition(3)), "customer_id"))
     assert (split.fold.isna() == split.is_test).all()
     for _, own in split.groupby("churned"):
         assert abs(own.is_test.sum() - len(own) / 5) < 1
@@ -68,13 +68,15 @@ def test_auc_and_roc_curve_with_many_ties(spark, many_partitions):
 
 
 def test_ranking_metrics_without_both_classes(spark):
-    assert list(evaluation.ranking_metrics(score_table(spark, [1], [0.2])).first()) == [1, 1, None, 1, 1]
-    assert list(evaluation.ranking_metrics(score_table(spark, [], [])).first()) == [0, 0, None, 1, None]
+    one, nobody = score_table(spark, [1], [0.2]), score_table(spark, [], [])
+    assert list(evaluation.ranking_metrics(one).first()) == [1, 1, None, 1, 1]
+    assert list(evaluation.ranking_metrics(nobody).first()) == [0, 0, None, 1, None]
 
 
 def test_confusion_matrix_and_class_report(spark):
     table = score_table(spark, [0, 0, 0, 1], [0.1, 0.2, 0.5, 0.9])
-    assert column(evaluation.confusion_matrix(table), "customers", "actual", "predicted") == [2, 1, 0, 1]
+    matrix = evaluation.confusion_matrix(table)
+    assert column(matrix, "customers", "actual", "predicted") == [2, 1, 0, 1]
     report = {row[0]: row[1:] for row in evaluation.classification_report(table).collect()}
     assert report["Active"] == pytest.approx((3, 2, 1, 1, 2 / 3, 0.8, 0.75))
     assert report["Churned"] == pytest.approx((1, 0, 1, 0.5, 1, 2 / 3, 0.75))

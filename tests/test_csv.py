@@ -121,9 +121,9 @@ def test_trusted_files_may_break_lines_inside_fields(spark, tmp_path):
 @pytest.mark.parametrize("first", ["plain", "a\r\nb"])
 def test_the_reorder_export_keeps_all_text(spark, warehouse, first):
     # Awkward product names, made up for the test.
-    names = [first, "", " ", ' "a", b\\', '\\"', "two\nlines", "\r", "\r\n", "#1", "🫖 ", '""', "\0"]
+    names = [first, "", " ", ' "a", b\\', '\\"', "a\nb", "\r", "\r\n", "#1", "🫖 ", '""', "\0"]
     levels = spark.createDataFrame(
-        [(name, name, 1.005, 2.0, 3, MONITOR) for name in names] + [("x", "y", 1.0, 0.0, 1, STOCK_OK)],
+        [("x", "y", 1.0, 0.0, 1, STOCK_OK), *((n, n, 1.005, 2.0, 3, MONITOR) for n in names)],
         "stock_code string, description string, avg_daily_demand double, std_daily_demand double, "
         "eoq bigint, stock_status string",
     )

@@ -46,7 +46,7 @@ def plain_report(a, b):
 def assert_report_matches(report, baseline, current):
     assert sorted(report.feature) == sorted(baseline.columns)
     for row in report.itertuples():
-        name, score = plain_report(baseline[row.feature].to_numpy(), current[row.feature].to_numpy())
+        name, score = plain_report(*(side[row.feature].to_numpy() for side in (baseline, current)))
         assert (row.test_name, row.score) == (name, pytest.approx(score, rel=1e-9))
         assert row.drifted == (score >= 0.1 if len(baseline) > 1000 else score < 0.05)
     assert set(report.drift_share) == {report.drifted.mean()}
@@ -58,8 +58,9 @@ def test_each_feature_gets_the_test_that_suits_it(spark, many_partitions, baseli
 
     def side(rows, shift):
         columns = {f"of_{values}": random.integers(0, values, rows) for values in range(1, 7)}
-        spread = {"spend": 1e6 + random.normal(shift, 5, rows), "new": random.integers(0, 3 + shift, rows)}
-        return pd.DataFrame(columns | spread)
+        return pd.DataFrame(columns).assign(
+            spend=1e6 + random.normal(shift, 5, rows), new=random.integers(0, 3 + shift, rows)
+        )
 
     baseline, current = side(baseline_rows, 0), side(300, 1)
     report = drift.drift_report(*map(spark.createDataFrame, (baseline, current)), baseline.columns)

@@ -53,7 +53,7 @@ def test_weeks_run_from_monday_to_sunday(spark):
 def test_kolmogorov_tail_matches_its_long_series(spark):
     points = [0.2, 0.5, 0.99, 1.0, 1.3581, 3.0]
     series = [
-        2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 500)) for x in points
+        -2 * sum((-1) ** k * math.exp(-2 * (k * x) ** 2) for k in range(1, 500)) for x in points
     ]
     tails = evaluate(spark, *(probability.kolmogorov_tail(F.lit(x)) for x in [0.0, *points]))
     assert tails == pytest.approx([1.0, *series], abs=1e-13)

@@ -9,7 +9,7 @@ from tillroll.jobs import drift, refresh, tables
 from tillroll.jobs.deliveries import cut_by_arrival, merge_delivery
 from tillroll.jobs.ingestion import store_cleaned
 from tillroll.operators.cleaning import clean_lines
-from tillroll.plans import customers_sql, forecasts_sql, lines_sql, streams_sql
+from tillroll.plans import customers_sql, forecasts_sql, lines_sql, streams, streams_sql
 from tillroll.sources.inputs import INVOICE_LINES, STOCK_COUNTS, stream_files
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import lines, stock_alerts
@@ -65,7 +65,7 @@ def test_late_lines_split_and_withdraw_lapses(spark, warehouse):
     def lapses_after(*sales):
         merge_delivery(warehouse, raw_table(spark, list(sales)))
         stored = refresh.customer_lapses(warehouse).collect()
-        return sorted((r.last_purchase.month, r.returned_at and r.returned_at.month) for r in stored)
+        return sorted((last.month, returned and returned.month) for _, last, _, returned in stored)
 
     assert lapses_after(line("2024-01-01"), line("2024-09-01")) == [(1, 9)]
     assert lapses_after(line("2024-12-31", customer_id=2)) == [(1, 9), (9, None)]
@@ -83,6 +83,19 @@ def test_a_refresh_catches_up_on_missed_deliveries_and_on_a_reload(spark, wareho
     assert column(refresh.daily_sales(warehouse), "y") == [9]
 
 
+def test_a_new_baseline_restates_every_week(spark, warehouse):
+    merge_delivery(warehouse, raw_table(spark, [line()]))
+    for price, gaps in [("1", [0, 0, 0]), ("2", [0, 1, 1])]:
+        drift.set_line_baseline(warehouse, clean_lines(raw_table(spark, [line(price=price)])))
+        assert column(refresh.weekly_line_drift(warehouse), "ks_statistic") == gaps
+
+
+def test_a_raw_table_of_many_files_can_be_streamed(spark, streamed):
+    _, folder = streamed
+    expected = run_sql(folder, streams_sql.CUSTOMER_METRICS)
+    assert_same_rows(streams.stream_customer_rfm(spark, folder), expected)
+
+
 def test_every_message_falls_into_one_delivery(spark):
     times = [(datetime(2024, 1, day),) for day in (1, 2, 4, 7, 10)]
     feed = spark.createDataFrame(times, "received_at timestamp_ntz")
@@ -90,7 +103,7 @@ def test_every_message_falls_into_one_delivery(spark):
 
 
 def test_a_restarted_alert_stream_repeats_nothing(spark, warehouse, tmp_path):
-    levels = spark.createDataFrame([("A", "Mug", 10)], ["stock_code", "description", "reorder_point"])
+    levels = spark.sql("SELECT 'A' AS stock_code, 'Mug' AS description, 10 AS reorder_point")
     source = str(tmp_path / "counts")
     for count_id, on_hand in enumerate([15, 16, -1]):
         count = [(count_id, "A", datetime(2024, 1, 9 - count_id), on_hand)]

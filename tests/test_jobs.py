@@ -13,7 +13,12 @@ from tillroll.sources.sample_data import sample_lines
 from tillroll.sources.warehouse import Warehouse
 
 STAGES = ["ingestion", "segmentation", "forecast", "churn", "inventory", "drift"]
-PAGES = [dashboard.sales_page, dashboard.customer_page, dashboard.forecast_page, dashboard.inventory_page]
+PAGES = [
+    dashboard.sales_page,
+    dashboard.customer_page,
+    dashboard.forecast_page,
+    dashboard.inventory_page,
+]
 
 
 @pytest.fixture(scope="module")
@@ -27,19 +32,22 @@ def finished(spark, tmp_path_factory):
 
 
 def test_a_full_run_reports_each_stages_rows(finished):
-    lines, log = frame(finished.read(tables.CLEANED_LINES)), frame(finished.read(tables.RUN_LOG), "stage_no")
+    lines = frame(finished.read(tables.CLEANED_LINES))
+    log = frame(finished.read(tables.RUN_LOG), "stage_no")
     products = len(lines.groupby(["stock_code", "description"]))
     assert list(log.stage) == STAGES and set(log.status) == {"ok"}
     assert list(log.output_rows) == [len(lines), 300, 30, 300, products, 13]
 
 
 def test_segmentation_stores_consistent_tables(finished):
-    figures, customers = read_metrics(finished, "segmentation"), frame(finished.read(tables.SEGMENTED_CUSTOMERS))
+    figures = read_metrics(finished, "segmentation")
+    customers = frame(finished.read(tables.SEGMENTED_CUSTOMERS))
     best = frame(finished.read(tables.CLUSTER_COUNTS), "silhouette").iloc[-1]
-    assert best.is_best and best.k == figures["chosen_k"] == finished.read(tables.CLUSTER_MODEL).count()
+    assert best.is_best
+    assert best.k == figures["chosen_k"] == finished.read(tables.CLUSTER_MODEL).count()
     summary = frame(finished.read(tables.CLUSTER_SUMMARY), "cluster_id")
     sizes = customers.groupby(["kmeans_cluster", "business_segment"]).size().reset_index()
-    assert sizes.values.tolist() == summary[["cluster_id", "business_label", "customers"]].values.tolist()
+    assert (sizes.values == summary[["cluster_id", "business_label", "customers"]].values).all()
     assert figures["noise_points"] == (customers.dbscan_cluster == -1).sum()
     assert finished.read(tables.CUSTOMER_MAP).count() == 300
 
@@ -47,13 +55,15 @@ def test_segmentation_stores_consistent_tables(finished):
 def test_the_forecast_blends_both_models(finished):
     days = frame(finished.read(tables.ENSEMBLE_FORECAST), "ds")
     assert list(days.ds) == [date(2025, 1, day) for day in range(1, 31)]
-    assert list(days.yhat_ensemble) == pytest.approx(list(0.6 * days.yhat + 0.4 * days.yhat_sequence))
+    blend = 0.6 * days.yhat + 0.4 * days.yhat_sequence
+    assert list(days.yhat_ensemble) == pytest.approx(list(blend))
     assert all(error > 0 for error in read_metrics(finished, "forecast").values())
     assert finished.read(tables.SERIES_PROFILE).first().stationary
 
 
 def test_the_churn_model_uses_the_best_trial(finished):
-    best, figures = finished.read(tables.CHURN_TRIALS).where("is_best").first(), read_metrics(finished, "churn")
+    best = finished.read(tables.CHURN_TRIALS).where("is_best").first()
+    figures = read_metrics(finished, "churn")
     assert (figures["trees"], figures["learning_rate"]) == (best.trees, best.learning_rate)
     assert figures["test_auc"] > 0.88
     assert finished.read(tables.CHURN_CONTRIBUTIONS).count() == 13 * 240
@@ -78,17 +88,21 @@ def test_pages_fall_back_on_what_is_stored(finished, warehouse):
     customers = frame(finished.read(tables.SEGMENTED_CUSTOMERS))
     for stored, segment, scored in [(warehouse, "segment", 0), (finished, "business_segment", 300)]:
         headline = dashboard.customer_page(stored)["headline"].first()
-        assert (headline.champions, headline.scored_customers) == ((customers[segment] == "Champions").sum(), scored)
+        assert headline.champions == (customers[segment] == "Champions").sum()
+        assert headline.scored_customers == scored
     days = frame(finished.read(tables.ENSEMBLE_FORECAST))
-    for stored, source, value in [(warehouse, "additive", "yhat"), (finished, "ensemble", "yhat_ensemble")]:
-        assert dashboard.forecast_page(stored)["headline"].first()[:2] == (source, pytest.approx(days[value].sum()))
+    plain, blended = (dashboard.forecast_page(w)["headline"].first() for w in (warehouse, finished))
+    assert plain[:2] == ("additive", pytest.approx(days.yhat.sum()))
+    assert blended[:2] == ("ensemble", pytest.approx(days.yhat_ensemble.sum()))
 
 
 def test_a_short_series_leaves_no_sequence_forecast(spark, finished, warehouse):
     warehouse.replace(tables.SEQUENCE_FORECAST, finished.read(tables.SEQUENCE_FORECAST))
-    warehouse.replace(tables.DAILY_SALES, finished.read(tables.DAILY_SALES).orderBy("ds").limit(150))
+    too_few_days = finished.read(tables.DAILY_SALES).orderBy("ds").limit(150)
+    warehouse.replace(tables.DAILY_SALES, too_few_days)
     days = frame(forecast.run(warehouse, Settings(horizon_days=5)))
-    assert len(days) == 5 and days.yhat_sequence.isna().all() and days.yhat.equals(days.yhat_ensemble)
+    assert len(days) == 5 and days.yhat_sequence.isna().all()
+    assert days.yhat.equals(days.yhat_ensemble)
     assert warehouse.read(tables.SEQUENCE_FORECAST).isEmpty()
 
 
@@ -96,7 +110,8 @@ def test_drift_needs_features_and_alerts_on_a_shift(finished, warehouse, caplog)
     assert drift.run(warehouse) is None and not warehouse.exists(tables.DRIFT_RESULTS)
     assert "run the churn job first" in caplog.text
     shifted = {name: F.col("customer_id") for name in ("avg_qty", "std_qty", "r_score", "f_score")}
-    warehouse.replace(tables.CHURN_FEATURES, finished.read(tables.CHURN_FEATURES).withColumns(shifted))
+    features = finished.read(tables.CHURN_FEATURES).withColumns(shifted)
+    warehouse.replace(tables.CHURN_FEATURES, features)
     alerts = []
     assert drift.run(warehouse, alerts.append).first().retrain_advised and len(alerts) == 1
 

@@ -34,6 +34,7 @@ STATEMENTS = {
     sales.top_countries: sales_sql.TOP_COUNTRIES,
     sales.revenue_by_weekday: sales_sql.REVENUE_BY_WEEKDAY,
     sales.revenue_year_month: sales_sql.REVENUE_YEAR_MONTH,
+    sales.revenue_heat_map: sales_sql.REVENUE_HEAT_MAP,
     sales.line_value_histogram: sales_sql.LINE_VALUE_HISTOGRAM,
     customers.rfm_scores: customers_sql.RFM_SCORES,
     customers.segment_summary: customers_sql.SEGMENT_SUMMARY,
@@ -49,9 +50,11 @@ STATEMENTS = {
     forecasts.monthly_seasonality: forecasts_sql.MONTHLY_SEASONALITY,
     churn.churn_features: churn_sql.CHURN_FEATURES,
     churn.churn_features_at_cutoff: churn_sql.CHURN_FEATURES_AT_CUTOFF,
+    churn.churn_rate: churn_sql.CHURN_RATE,
     drift.drift_job: drift_sql.DRIFT_BETWEEN_SLICES,
     drift.drift_between_cutoffs: drift_sql.DRIFT_BETWEEN_CUTOFFS,
     inventory.inventory_job: inventory_sql.RECOMMENDATIONS,
+    inventory.daily_product_demand: inventory_sql.DAILY_DEMAND,
     inventory.inventory_page: inventory_sql.STATUS_COUNTS,
     inventory.reorder_export: inventory_sql.REORDER_LIST,
     inventory.stock_status_from_counts: inventory_sql.COUNTED_STATUS,

@@ -22,7 +22,8 @@ def january(spark):
 
 def test_weeks_carry_their_sunday_and_empty_ones_are_zero(january):
     weeks = sales.revenue_trend(january).where("granularity = 'week'")
-    assert [(end.day, revenue) for _, end, revenue in rows_of(weeks, "period_end")] == [(7, 1), (14, 2), (21, 0), (28, 4)]
+    by_sunday = {week.period_end.day: week.revenue for week in weeks.collect()}
+    assert by_sunday == {7: 1, 14: 2, 21: 0, 28: 4}
 
 
 def test_a_date_range_includes_both_whole_days(january):
@@ -36,7 +37,8 @@ def test_open_and_reversed_periods(spark, january):
     kpis = rows_of(sales.sales_kpis(january, periods), "period_id")
     assert kpis == [(1, 3, 1, 1, 1.5, 1.5), (2, 0, 0, 0, None, None)]
     weekdays = sales.revenue_by_weekday(january, periods)
-    assert column(weekdays, "revenue", "period_id", "day_of_week") == [2, *[None] * 5, 1, *[None] * 7]
+    revenue = column(weekdays, "revenue", "period_id", "day_of_week")
+    assert revenue == [2, *[None] * 5, 1, *[None] * 7]
 
 
 def test_the_heat_map_fills_only_months_that_were_seen(spark):
@@ -85,18 +87,20 @@ def test_the_sample_is_repeatable_and_even(spark):
 
 
 def test_risk_reports(spark):
-    scores = spark.createDataFrame(enumerate([0.0, 0.15, 0.60004, 0.60004]), ["customer_id", "churn_probability"])
+    probabilities = enumerate([0.0, 0.15, 0.60004, 0.60004])
+    scores = spark.createDataFrame(probabilities, ["customer_id", "churn_probability"])
     assert dict(customers.risk_distribution(scores).collect()) == {"Low": 1, "Medium": 0, "High": 2}
     assert rows_of(customers.at_risk_by_threshold(scores, [15, 20])) == [(15, 3, 75), (20, 2, 50)]
     assert rows_of(customers.top_churn_risks(scores, 1)) == [(1, 2, 0.6, "High")]
     valued = spark.range(5).selectExpr("id AS customer_id", "'Lost' AS segment", "10.0 AS monetary")
     at_risk = customers.revenue_at_risk(valued, scores).select("risk_band", "revenue_at_risk")
-    assert dict(at_risk.collect()) == pytest.approx({"Unbanded": 0, "Low": 1.5, "High": 12.0008, "Unscored": None})
+    expected = {"Unbanded": 0, "Low": 1.5, "High": 12.0008, "Unscored": None}
+    assert dict(at_risk.collect()) == pytest.approx(expected)
 
 
 def test_forecast_reports(spark):
     daily = spark.createDataFrame([(date(2024, 1, 5), 10.0)], "ds date, y double")
-    days = [(date(2024, 1, 5 + n), yhat, 1.0, 99.0) for n, yhat in enumerate([50.0, 5.0, 20.0, 20.0])]
+    days = [(date(2024, 1, 5 + n), y, 1.0, 99.0) for n, y in enumerate([50.0, 5.0, 20.0, 20.0])]
     forecast = spark.createDataFrame(days, ["ds", "yhat", *forecasts.BOUNDS])
     assert rows_of(forecasts.forecast_kpis(daily, forecast)) == [(45, 15, date(2024, 1, 7), 10, 50)]
 
@@ -104,7 +108,8 @@ def test_forecast_reports(spark):
     assert column(together, "yhat_upper", "series_name") == [None, None, 99, 99, 99]
 
     settings = [(1, None, 50, 7, 1.0, 90), (2, None, 0, 7, 1.0, 1), (3, None, 0, 7, 1.0, 0)]
-    what_if = forecasts.forecast_what_if(daily, forecast, spark.createDataFrame(settings, WHAT_IF_SCENARIOS.ddl))
+    scenarios = spark.createDataFrame(settings, WHAT_IF_SCENARIOS.ddl)
+    what_if = forecasts.forecast_what_if(daily, forecast, scenarios)
     assert rows_of(forecasts.forecast_by_week(what_if), "scenario_id", "week_label") == [
         (1, "2024-01-01/2024-01-07", 2, 37.5),
         (1, "2024-01-08/2024-01-14", 1, 30),

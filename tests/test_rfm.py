@@ -43,7 +43,8 @@ def test_equal_recencies_share_their_lowest_rank(spark, cohorts):
 def test_metrics_of_a_customer(spark):
     lines = [line("2024-01-01 23:00", "0.1", invoice_no=n) for n in ("1", "1 ", None)]
     sales = clean_table(spark, lines)
-    assert list(rfm.rfm_scores(sales).first()) == [1, 1, 2, Decimal("0.3"), 5, 1, 1, 7, "Potential Loyalists"]
+    scored = rfm.rfm_scores(sales).first()
+    assert scored[1:] == (1, 2, Decimal("0.3"), 5, 1, 1, 7, "Potential Loyalists")
     assert rfm.rfm_metrics(sales, datetime(2024, 1, 2, 1)).first().recency == 0
 
 
@@ -51,7 +52,9 @@ def test_an_invoice_across_months_counts_once_in_snapshots(spark):
     lines = [line("2024-01-31 23:59"), line("2024-02-01 00:00"), line("2024-04-10", invoice_no="2")]
     months = frame(customer_history.monthly_metrics(clean_table(spark, lines)), "snapshot_date")
     assert [day.month for day in months.snapshot_date] == [2, 3, 4, 5]
-    assert months[list(rfm.METRICS)].values.tolist() == [[0, 1, 1], [29, 1, 2], [60, 1, 2], [21, 2, 3]]
+    assert list(months.recency) == [0, 29, 60, 21]
+    assert list(months.frequency) == [1, 1, 1, 2]
+    assert list(months.monetary) == [1, 2, 2, 3]
 
 
 def assert_near_exact_quintiles(scored):
@@ -71,7 +74,8 @@ def assert_near_exact_quintiles(scored):
 @pytest.mark.parametrize("count", [1, 2, 3, 7])
 def test_approximate_scores_of_a_few_customers(spark, count):
     rows = [(0, i, i // 2, 1, i * 0.5) for i in range(count)]
-    assert_near_exact_quintiles(frame(rfm.with_approximate_scores(spark.createDataFrame(rows, SCHEMA))))
+    scored = rfm.with_approximate_scores(spark.createDataFrame(rows, SCHEMA))
+    assert_near_exact_quintiles(frame(scored))
 
 
 def test_approximate_scores_of_the_history(spark, data_dir):

@@ -62,11 +62,12 @@ def plain_kmeans_inertia(points, k, seed):
 
 @pytest.fixture(scope="module")
 def customer_points(spark, data_dir):
-    return frame(clusters.scaled_rfm_features(spark, data_dir), "customer_id")[list(AXES)].to_numpy()
+    points = frame(clusters.scaled_rfm_features(spark, data_dir), "customer_id")
+    return points[list(AXES)].to_numpy()
 
 
 def test_scaling_uses_the_population_deviation(spark):
-    metrics = spark.createDataFrame([(n, 3, 0.1) for n in (1, 2, 3)], ["recency", "frequency", "monetary"])
+    metrics = spark.range(1, 4).selectExpr("id AS recency", "3 AS frequency", "0.1 AS monetary")
     points = frame(with_points(metrics), "recency")[list(AXES)].to_numpy()
     assert points == pytest.approx(np.array([[-(1.5**0.5), 0, 0], [0, 0, 0], [1.5**0.5, 0, 0]]))
 
@@ -116,9 +117,11 @@ def test_cluster_counts_report_true_inertia_and_silhouette(spark, customer_point
 def test_silhouettes_with_outliers_copies_and_tiny_clusters(spark):
     random = np.random.default_rng(2)
     bulk = blobs(random, [(0, 0, 0), (1, 0, 0), (0, 3, 0)], 400, 0.5)
-    coordinates = np.vstack([bulk, [(40, 0, 0), (5, 5, 5), (6, 5, 5), (9, 9, 9)], [(2, 2, 2)] * 300])
+    strays, copies = [(40, 0, 0), (5, 5, 5), (6, 5, 5), (9, 9, 9)], [(2, 2, 2)] * 300
+    coordinates = np.vstack([bulk, strays, copies])
     labels = np.array([0] * 400 + [1] * 400 + [2] * 400 + [0, 3, 3, 4] + [6] * 300)
-    found = frame(cluster_silhouettes(as_points(spark, coordinates, cluster_id=labels)), "cluster_id")
+    clustered = as_points(spark, coordinates, cluster_id=labels)
+    found = frame(cluster_silhouettes(clustered), "cluster_id")
     exact = plain_silhouettes(coordinates, labels)
     assert list(found.silhouette) == pytest.approx(list(exact.groupby(labels).mean()), abs=0.005)
     assert found.overall_silhouette[0] == pytest.approx(exact.mean(), abs=0.005)
@@ -138,7 +141,7 @@ def density_cases():
         "scattered": random.uniform(-3, 3, (1300, 3)),
         "slanted sheets": np.vstack([sheet, sheet + 0.499 * apart, sheet + 1.005 * apart]),
         "exact radius": [(0, 0, 0)] * 5 + [(0.5, 0, 0)] * 5 + [(1.0001, 0, 0)] * 500 + [(9, 9, 9)],
-        "shared border": [(1.3, 0, 0)] * 4 + [(0.9, 0, 0), (0.45, 0, 0), (0, 0, 0)] + [(-0.4, 0, 0)] * 4,
+        "shared border": [(x, 0, 0) for x in [1.3] * 4 + [0.9, 0.45, 0] + [-0.4] * 4],
         "all noise": np.eye(3),
     }
 
@@ -180,7 +183,10 @@ def test_equal_points_have_no_components(spark):
 
 
 def test_clusters_are_named_by_rounded_score_then_number(spark):
-    rows = [(7, 1, 1, 1.0, 9)] * 999 + [(7, 1, 1, 1.0, 10)] + [(n, 1, 1, 1.0, 9 - n) for n in range(7)]
-    customers = spark.createDataFrame(rows, ["cluster_id", "recency", "frequency", "monetary", "rfm_score"])
+    scores = [(7, 9)] * 999 + [(7, 10)] + [(n, 9 - n) for n in range(7)]
+    customers = spark.createDataFrame(scores, ["cluster_id", "rfm_score"]).selectExpr(
+        "*", "1 AS recency", "1 AS frequency", "1 AS monetary"
+    )
     labels = column(cluster_profile(customers), "business_label", "cluster_id")
-    assert labels == ["Champions", *BUSINESS_LABELS[2:], "Cluster 5", "Cluster 6", "Loyal Customers"]
+    best, second, *others = BUSINESS_LABELS
+    assert labels == [best, *others, "Cluster 5", "Cluster 6", second]

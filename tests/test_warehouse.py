@@ -25,7 +25,7 @@ def test_a_replaced_table_leaves_earlier_readers_alone(spark, warehouse):
 
 
 def test_a_failed_write_is_never_read(spark, warehouse):
-    failing = spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    failing = spark.range(9).select(F.expr("if(id < 8, id, raise_error('stop'))").alias("id"))
     with pytest.raises(Exception, match="stop"):
         warehouse.replace(LOG, failing)
     with pytest.raises(MissingTable):

@@ -177,7 +177,9 @@ def _deliver(warehouse: Warehouse, input: str, **settings) -> None:
 
 
 @_command("stream-lines", "input", "interval", "churn_days", "lead_time_days", "service_z")
-def _stream_lines(warehouse: Warehouse, input: str, interval: str | None = None, **settings) -> None:
+def _stream_lines(
+    warehouse: Warehouse, input: str, interval: str | None = None, **settings
+) -> None:
     """Do the same for every Parquet file that lands in a folder."""
     raw = stream_files(warehouse.spark, input, INVOICE_LINES)
     refreshes = _refreshes(warehouse, Settings(**settings))

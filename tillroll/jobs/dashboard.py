@@ -1,4 +1,4 @@
-"""The four dashboard pages, as named tables over a warehouse. A page's controls are its arguments."""
+"""The four dashboard pages, as named tables over a warehouse. Their controls are arguments."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
@@ -56,7 +56,7 @@ def sales_page(
     end: date | None = None,
     periods: DataFrame | None = None,
 ) -> Page:
-    """Sales from `start` to `end`. Saved `periods` break down the headline, top lists and weekdays."""
+    """Sales from `start` to `end`; the headline, top lists and weekdays go by saved `periods`."""
     lines = sales.within_dates(warehouse.read(tables.CLEANED_LINES), start, end)
     if periods is None:
         periods = REPORT_PERIODS.from_records(warehouse.spark, [{"period_id": 0}])
@@ -99,7 +99,7 @@ def customer_page(warehouse: Warehouse) -> Page:
 
 
 def best_forecast(warehouse: Warehouse) -> tuple[str, DataFrame]:
-    """The name and future days of the blended forecast if one is stored, else of the additive one."""
+    """Name and future days of the blended forecast if one is stored, else of the additive one."""
     if warehouse.exists(tables.ENSEMBLE_FORECAST):
         blended = F.coalesce("yhat_ensemble", "yhat")
         return "ensemble", warehouse.read(tables.ENSEMBLE_FORECAST).withColumn("yhat", blended)
@@ -121,7 +121,8 @@ def forecast_page(
 
     def against_actual() -> DataFrame:
         fit = _or_empty(warehouse, tables.ADDITIVE_FORECAST).where(F.col("y").isNotNull())
-        return forecasts.forecast_vs_actual(daily, fit.unionByName(future, allowMissingColumns=True))
+        modelled = fit.unionByName(future, allowMissingColumns=True)
+        return forecasts.forecast_vs_actual(daily, modelled)
 
     def what_if() -> DataFrame:
         scenario = WHAT_IF_SCENARIOS.from_records(warehouse.spark, [{"scenario_id": 0, **controls}])

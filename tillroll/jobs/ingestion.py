@@ -15,7 +15,7 @@ def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
 
 
 def run(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """Replace all three tables, report the rows left after each rule, and return the clean lines."""
+    """Replace all three tables, report the rows left by each rule, and return the clean lines."""
     cleaned = store_cleaned(warehouse, raw)
     record_metrics(warehouse, "ingestion", cleaning_audit(raw, cleaned).first().asDict())
     refresh.rfm_scores(warehouse)

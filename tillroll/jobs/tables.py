@@ -33,7 +33,7 @@ CLEANED_LINES = Table(
         "invoice_date": "date",
     },
     partition_by=("year", "month"),
-    sort_by=("year", "month", "invoice_ts", "customer_id", "invoice_no", "stock_code", "quantity"),
+    sort_by=("invoice_ts",),
 )
 CUSTOMER_TOTALS = Table(
     "customer_totals",
@@ -113,7 +113,8 @@ SERIES_PROFILE = Table(
 ADDITIVE_MODEL = Table("additive_model", {**_EXTENT, **COEFFICIENTS})
 ADDITIVE_FORECAST = Table("additive_forecast", {**_DAY, **_all("double", "y", *PREDICTIONS)})
 SEQUENCE_MODEL = Table(
-    "sequence_model", {**_all("double", "y_min", "y_range", "intercept"), "weights": "array<double>"}
+    "sequence_model",
+    {**_all("double", "y_min", "y_range", "intercept"), "weights": "array<double>"},
 )
 SEQUENCE_FORECAST = Table("sequence_forecast", {**_DAY, "yhat": "double"})
 ENSEMBLE_FORECAST = Table(

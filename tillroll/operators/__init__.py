@@ -1 +1 @@
-"""Operators: functions from DataFrames to DataFrames or fitted models. None of them knows a path."""
+"""Operators: functions from DataFrames to DataFrames or fitted models. None knows a path."""

@@ -75,7 +75,9 @@ def customer_activity(lines: DataFrame, cutoff: datetime | None) -> DataFrame:
         F.sum("recent_lines").alias("purchase_freq_30d"),
         (F.max("latest") <= moment).cast("int").alias("churned"),
         F.when(count > 0, F.struct(latest, orders, spent)).cast(totals).alias("at_cutoff"),
-        F.struct(F.max("latest"), F.count("invoice_no"), F.sum("spent")).cast(totals).alias("overall"),
+        F.struct(F.max("latest"), F.count("invoice_no"), F.sum("spent"))
+        .cast(totals)
+        .alias("overall"),
     )
 
 

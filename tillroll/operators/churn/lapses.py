@@ -20,7 +20,9 @@ def purchase_days(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_lapses(days: DataFrame, cutoff: datetime | None, churn_days: int = CHURN_DAYS) -> DataFrame:
+def find_lapses(
+    days: DataFrame, cutoff: datetime | None, churn_days: int = CHURN_DAYS
+) -> DataFrame:
     """One row per purchase of `purchase_days` that the customer's next one follows too late.
 
     A final purchase at or before the churn `cutoff` starts a lapse that has no `returned_at` yet.

@@ -104,7 +104,7 @@ class ChurnModel:
         features: Sequence[str] = FEATURES,
         block_rows: int = BLOCK_ROWS,
     ) -> "ChurnModel":
-        """Learn `churned` from all rows of `train`. With one class, the model predicts that class."""
+        """Learn `churned` from all rows of `train`. With one class, that class is predicted."""
         binning = Binning.fit(train, features)
         base = prior_log_odds(*train.agg(F.count_if(F.col("churned") == 1), F.count("*")).first())
         if math.isinf(base):

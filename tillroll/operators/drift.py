@@ -246,7 +246,7 @@ def _report_statistics(distributions: DataFrame) -> DataFrame:
         *_side_sizes(),
         F.count("*").alias("distinct_values"),
         F.max(_gap()).alias("gap"),
-        # The area between the distribution functions, summed by parts so that no row needs the next.
+        # The area between the distribution functions, summed by parts so no row needs the next.
         F.sum((value - mean) * (_gap(inclusive=False) - _gap())).alias("area"),
         F.sum(p * F.pow(value - mean, 2)).alias("variance"),
         F.sum((information[0] + information[1]) / 2).alias("divergence"),

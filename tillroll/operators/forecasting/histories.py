@@ -23,9 +23,8 @@ def pack(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return (
         (spread(known, *keys) if keys else known)
         .groupBy(*keys)
-        .agg(points.alias("points"))
-        .where(F.size("points") > 0)
-        .select(*keys, F.col("points.ds").alias("days"), F.col("points.y").alias("values"))
+        .agg(points["ds"].alias("days"), points["y"].alias("values"))
+        .where(F.size("days") > 0)
     )
 
 

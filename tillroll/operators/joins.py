@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 MAX_SUMMARY_ROWS = 100_000
 SETTINGS_PER_PASS = 10_000
 
@@ -23,14 +23,14 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> Dat
     The summary is computed once, here. Without keys it is a single row and becomes a constant.
     With keys it is broadcast if it proves small, and joined by shuffle otherwise.
     """
+    spark = rows.sparkSession
+    if not keys:
+        constant = spark.createDataFrame(summary.toArrow(), summary.schema).select(F.struct("*"))
+        return rows.withColumn("_summary", constant.scalar()).select(*rows.columns, "_summary.*")
     fetched = summary.limit(MAX_SUMMARY_ROWS + 1).toArrow()
-    if fetched.num_rows > MAX_SUMMARY_ROWS:
-        return rows.join(summary, list(keys), "left")
-    small = rows.sparkSession.createDataFrame(fetched, summary.schema)
-    if keys:
-        return rows.join(F.broadcast(small), list(keys), "left")
-    constant = small.select(F.struct("*")).scalar()
-    return rows.withColumn("_summary", constant).select(*rows.columns, "_summary.*")
+    if fetched.num_rows <= MAX_SUMMARY_ROWS:
+        summary = F.broadcast(spark.createDataFrame(fetched, summary.schema))
+    return rows.join(summary, list(keys), "left")
 
 
 def under_each(rows: DataFrame, settings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Range bounds are sampled, so the ranges are materialized before they are read tw
 `by` names the non-null columns within which rows are ranked.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -74,6 +74,39 @@ def with_running_totals(
     )
 
 
+def rows_at_positions(
+    rows: DataFrame,
+    value: str,
+    tie_breaker: str,
+    positions: Callable[[Column], Column],
+    by: Sequence[str],
+) -> DataFrame:
+    """The rows at a few positions of each group's ascending order, without sorting the group.
+
+    `positions` gives an array of them, counted from 1, for a group's size; a row comes back once
+    for each that it fills. Counts per logarithmic bucket of `value` show which buckets hold those
+    rows, and only these are ranked. Any range of values makes just a few thousand buckets.
+    """
+    bucketed = rows.withColumn("_bucket", F.floor(F.asinh(F.col(value).cast("float")) * 128))
+    bucket, group = [*by, "_bucket"], Window.partitionBy(*by)
+    sizes = bucketed.groupBy(*bucket).count().withColumns(
+        {
+            "earlier": F.sum("count").over(group.orderBy("_bucket")) - F.col("count"),
+            "population": F.sum("count").over(group),
+        }
+    )
+    in_bucket = F.transform(positions(F.col("population")), lambda place: place - F.col("earlier"))
+    places = F.filter(in_bucket, lambda place: place.between(1, F.col("count")))
+    wanted = sizes.select(*bucket, places.alias("_places")).where(F.size("_places") > 0)
+    candidates = attach(bucketed, wanted, bucket).where(F.col("_places").isNotNull())
+    return (
+        with_position(candidates, [value, tie_breaker], bucket)
+        .withColumn("_place", F.explode("_places"))
+        .where(F.col("_place") == F.col("position"))
+        .select(*rows.columns)
+    )
+
+
 def with_average_rank(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add the rank of a non-null `value`, largest first; ties share the mean of their ranks."""
     valued = rows.withColumn("_value", value)

@@ -11,13 +11,13 @@ BOUNDS = ("yhat_lower", "yhat_upper")
 
 
 def _against_history(forecast: DataFrame, daily: DataFrame) -> DataFrame:
-    """The forecast with the `historical_avg`, and how many days each row is `ahead` of the sales."""
+    """The forecast with the `historical_avg`, and the days each row is `ahead` of the last sale."""
     history = daily.agg(F.max("ds").alias("last_sale"), F.avg("y").alias("historical_avg"))
     return attach(forecast, history).withColumn("ahead", F.datediff("ds", "last_sale"))
 
 
 def forecast_kpis(daily: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Total, mean, earliest peak day and lift of the days after the last sale; no row without any."""
+    """Total, mean, earliest peak day and lift of the days after the last sale, if there are any."""
     mean, usual = F.avg("yhat"), F.col("historical_avg")
     return (
         _against_history(forecast, daily)

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import day_interval, timestamp_literal, whole_days
 from tillroll.functions.numbers import MONEY, quotient
 from tillroll.operators.joins import attach
-from tillroll.operators.ranking import with_position
+from tillroll.operators.ranking import rows_at_positions
 from tillroll.session import materialize
 
 METRICS = ("recency", "frequency", "monetary")
 SCORES = ("r_score", "f_score", "m_score", "rfm_score")
+_EXACT_TYPES = {"recency": "bigint", "frequency": "bigint", "monetary": MONEY}
 _CUTS = (1, 2, 3, 4)
 
 
@@ -60,38 +61,35 @@ def with_scores(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     of those scores holds a fifth of the customers. `metrics` is read several times and should be
     stored or materialized.
     """
-    values = metrics.select(*by, "customer_id", *(F.col(name).cast(MONEY) for name in METRICS))
-    ranked = with_position(
-        values.unpivot([*by, "customer_id"], list(METRICS), "metric", "value"),
-        ["value", "customer_id"],
-        [*by, "metric"],
-    )
-    at_cut = [
-        F.col("position") == quotient(cut * (F.col("population") - 1), 5) + 1 for cut in _CUTS
-    ]
-    # Among very few customers, one can close several quintiles and is then listed once for each.
-    closing = ranked.withColumn("closes", F.explode(F.array(*at_cut))).where("closes")
-    bound = F.struct("value", "customer_id")
-    bounds = closing.groupBy(*by).agg(
-        *(
-            F.collect_list(F.when(F.col("metric") == name, bound)).alias(f"_{name}_bounds")
-            for name in METRICS
-        )
-    )
 
     def beyond(name: str, index: int) -> Column:
-        limit = F.get(f"_{name}_bounds", index)
-        larger = F.col(name) > limit["value"]
+        value, bound = F.col(name).cast(_EXACT_TYPES[name]), F.get(f"_{name}_bounds", index)
         if name == "recency":
-            return larger
-        later_id = F.col("customer_id") > limit["customer_id"]
-        return larger | ((F.col(name) == limit["value"]) & later_id)
+            return value > bound["value"]
+        return F.struct(value.alias("value"), "customer_id") > bound
 
     quintiles = [_quintile([beyond(name, cut - 1) for cut in _CUTS]) for name in METRICS]
-    return _scored(attach(metrics, bounds, by), *quintiles).select(
-        *metrics.columns, *SCORES, "segment"
+    bounded = attach(metrics, _quintile_bounds(metrics, by), by)
+    return _scored(bounded, *quintiles).select(*metrics.columns, *SCORES, "segment")
+
+
+def _quintile_bounds(metrics: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and metric, the value and id of the last customer of each of four quintiles."""
+    values = metrics.select(*by, "customer_id", *(F.col(name).cast(MONEY) for name in METRICS))
+    closing = rows_at_positions(
+        values.unpivot([*by, "customer_id"], list(METRICS), "metric", "value"),
+        value="value",
+        tie_breaker="customer_id",
+        positions=lambda n: F.array(*(quotient(cut * (n - 1), 5) + 1 for cut in _CUTS)),
+        by=[*by, "metric"],
     )
 
+    def bounds(name: str) -> Column:
+        bound = F.struct(F.col("value").cast(_EXACT_TYPES[name]).alias("value"), "customer_id")
+        return F.collect_list(F.when(F.col("metric") == name, bound)).alias(f"_{name}_bounds")
+
+    return closing.groupBy(*by).agg(*map(bounds, METRICS))
+
 
 def with_approximate_scores(metrics: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Add scores from sketched quintile bounds, with no sort. Equal values always share a score.

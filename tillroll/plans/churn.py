@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.jobs import churn, live_churn, refresh, tables
-from tillroll.operators.churn import explanation, features, tuning
+from tillroll.operators.churn import evaluation, explanation, features, tuning
 from tillroll.operators.churn.model import ChurnModel, predicted_class
 from tillroll.operators.churn.splits import with_split_and_folds
 from tillroll.plans.lines import history, history_and_feed, warehouse_with_history
@@ -22,6 +22,11 @@ def churn_features_at_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.churn_features_at_cutoff(history(spark, data_dir))
 
 
+def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the customers known 90 days ago have not bought since."""
+    return features.churn_rate(features.churn_labels(history(spark, data_dir)))
+
+
 def churn_split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers split 80/20, and the train rows into three folds, keeping the churn ratio."""
     labels = features.churn_labels(history(spark, data_dir))
@@ -42,10 +47,15 @@ def tune_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the leak-free model, and score its train and test customers."""
     scores = live_churn.train(Warehouse.scratch(spark), history(spark, data_dir))
-    probability = F.col("churn_probability")
-    return scores.select(
-        "customer_id", "churned", "is_test", probability, predicted_class(probability).alias("predicted")
-    )
+    predicted = predicted_class(F.col("churn_probability")).alias("predicted")
+    return scores.select("customer_id", "churned", "is_test", "churn_probability", predicted)
+
+
+def churn_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted class of the test customers, under the leak-free model."""
+    customers = _split_features(spark, data_dir)
+    model = ChurnModel.fit(customers.where("NOT is_test"))
+    return evaluation.confusion_matrix(model.score(customers.where("is_test")))
 
 
 def churn_shapley_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +92,6 @@ def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     live_churn.train(warehouse, history(spark, data_dir))
     scores = live_churn.retrain_on_drift(warehouse, history_and_feed(spark, data_dir))
-    return scores.select("customer_id", "churned", "drifted_features", "retrained", "churn_probability")
+    return scores.select(
+        "customer_id", "churned", "drifted_features", "retrained", "churn_probability"
+    )

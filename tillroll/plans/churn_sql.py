@@ -28,3 +28,9 @@ def _features(cutoff: str, scores: str) -> str:
 CHURN_FEATURES = _features(CUTOFF, RFM_SCORES)
 CHURN_FEATURES_AT_CUTOFF = _features(CUTOFF, RFM_SCORES_AT_CUTOFF)
 CURRENT_FEATURES = _features(f"{CUTOFF} + INTERVAL 90 DAY", RFM_SCORES)
+
+CHURN_RATE = f"""
+SELECT count(*) AS customers, count(*) FILTER (churned = 1) AS churners,
+       100 * avg(churned) AS churn_rate_pct
+FROM ({CHURN_FEATURES})
+"""

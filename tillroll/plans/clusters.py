@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.jobs import segmentation, tables
 from tillroll.jobs.metrics import record_metrics
 from tillroll.operators import rfm
-from tillroll.operators.segmentation import density, kmeans
+from tillroll.operators.segmentation import density, kmeans, profile
 from tillroll.operators.segmentation.points import AXES, principal_components, with_points
 from tillroll.plans.lines import history
 from tillroll.session import materialize
@@ -26,6 +26,12 @@ def kmeans_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, mean metrics and business name of each of the six k-means clusters."""
+    scored = materialize(rfm.rfm_scores(history(spark, data_dir)))
+    return profile.cluster_profile(segmentation.cluster_customers(Warehouse.scratch(spark), scored))
+
+
 def select_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette of 2 to 10 clusters, with the best count marked."""
     points = materialize(scaled_rfm_features(spark, data_dir))
@@ -41,6 +47,11 @@ def dbscan_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered
 
 
+def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of dense groups of customers, and of outliers."""
+    return density.dbscan_summary(density.dbscan(materialize(scaled_rfm_features(spark, data_dir))))
+
+
 def rfm_principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two principal coordinates per customer, for a cluster map."""
     return principal_components(scaled_rfm_features(spark, data_dir))

@@ -23,7 +23,8 @@ def scored(customers: str, partition: str = "") -> str:
     """Customers' metrics with their scores and segment."""
 
     def quintile(ranking: str, order: str) -> str:
-        rank, count = f"{ranking} OVER ({partition} ORDER BY {order})", f"count(*) OVER ({partition})"
+        rank = f"{ranking} OVER ({partition} ORDER BY {order})"
+        count = f"count(*) OVER ({partition})"
         return f"greatest(1, ceil(5 * ({rank} - 1) / greatest({count} - 1, 1)))::INT"
 
     return f"""
@@ -56,7 +57,8 @@ LEFT JOIN ({RFM_SCORES}) AS earlier USING (customer_id)
 SEGMENT_SUMMARY = f"""
 SELECT segment, count(*) AS customers, 100 * count(*) / sum(count(*)) OVER () AS share_pct,
        sum(monetary) AS total_monetary, {rounded("avg(recency)", 2)} AS avg_recency,
-       {rounded("avg(frequency)", 2)} AS avg_frequency, {rounded("avg(monetary)", 2)} AS avg_monetary
+       {rounded("avg(frequency)", 2)} AS avg_frequency,
+       {rounded("avg(monetary)", 2)} AS avg_monetary
 FROM ({RFM_SCORES}) GROUP BY segment
 """
 

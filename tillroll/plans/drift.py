@@ -24,6 +24,12 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift_jobs.write_report(Warehouse.scratch(spark), customers)
 
 
+def drift_exact_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drift job's tests with exact p-values wherever a side has at most 10,000 customers."""
+    sides = drift.split_by_position(features.churn_features(history(spark, data_dir)))
+    return drift.ks_drift(*sides, features.FEATURES, exact=True)
+
+
 def drift_between_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether today's customers differ from those a model was trained on 90 days earlier."""
     lines = materialize(history(spark, data_dir).select(*features.LINE_INPUTS))

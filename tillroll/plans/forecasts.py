@@ -48,6 +48,11 @@ def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.run(warehouse)
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of both models and their blend on 30 unseen days of total revenue."""
+    return accuracy.compare_models(materialize(pack(daily_sales(history(spark, data_dir)))))
+
+
 def additive_forecast_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's fitted trend and cycles, with a 30-day forecast and its interval."""
     lines = history(spark, data_dir)
@@ -74,7 +79,8 @@ def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product series scaled, split in time and cut into 30 inputs with the next value as target."""
-    windows = sequence.sequence_windows(sequence.scale_histories(product_histories(spark, data_dir)))
+    scaled = sequence.scale_histories(product_histories(spark, data_dir))
+    windows = sequence.sequence_windows(scaled)
     return windows.select(*BY_PRODUCT, "ds", "split_name", "inputs", "target")
 
 

@@ -47,8 +47,9 @@ FROM range(1, 13) AS months(number) LEFT JOIN ({DAILY_REVENUE}) ON month(ds) = n
 SEQUENCE_WINDOWS = f"""
 WITH scaled AS (
     SELECT stock_code, ds,
-           coalesce((y - min(y) OVER own) / nullif(max(y) OVER own - min(y) OVER own, 0), 0) AS target,
-           if(row_number() OVER (own ORDER BY ds) <= 4 * count(*) OVER own // 5, 'train', 'validation')
+           coalesce((y - min(y) OVER own) / nullif(max(y) OVER own - min(y) OVER own, 0), 0)
+               AS target,
+           if(rank() OVER (own ORDER BY ds) <= 4 * count(*) OVER own // 5, 'train', 'validation')
                AS split_name
     FROM ({PRODUCT_REVENUE}) WINDOW own AS (PARTITION BY stock_code)
     QUALIFY count(*) OVER own >= 151

@@ -12,9 +12,14 @@ from tillroll.sources.inputs import STOCK_COUNTS, WHAT_IF_SCENARIOS, read_input
 from tillroll.sources.warehouse import Warehouse
 
 
+def daily_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per product and day, from which all reorder advice is derived."""
+    return inventory.daily_product_demand(history(spark, data_dir))
+
+
 def reorder_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's demand statistics and reorder levels, without the ranking by priority."""
-    demand = inventory.daily_product_demand(history(spark, data_dir))
+    demand = daily_product_demand(spark, data_dir)
     return inventory.with_reorder_levels(inventory.demand_stats(demand))
 
 

@@ -55,6 +55,11 @@ def _what_if(scenarios: str) -> str:
     """
 
 
+DAILY_DEMAND = f"""
+SELECT stock_code, description, invoice_date AS ds, sum(quantity)::BIGINT AS units
+FROM ({HISTORY}) WHERE stock_code IS NOT NULL AND description IS NOT NULL GROUP BY ALL
+"""
+
 RECOMMENDATIONS = recommendations(HISTORY)
 
 STATUS_COUNTS = f"""

@@ -72,7 +72,9 @@ def merge_feed_into_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     after = (
         warehouse.read(tables.CLEANED_LINES)
         .groupBy("invoice_date")
-        .agg(F.count("*").alias("line_count"), F.sum("total_amount").cast("double").alias("revenue"))
+        .agg(
+            F.count("*").alias("line_count"), F.sum("total_amount").cast("double").alias("revenue")
+        )
     )
     inserted = F.col("line_count") - F.zeroifnull("count")
     return after.join(before, "invoice_date", "left").select(

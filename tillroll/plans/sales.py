@@ -49,6 +49,11 @@ def revenue_year_month(
     return sales.revenue_year_month(sales.within_dates(history(spark, data_dir), start, end))
 
 
+def revenue_heat_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heat map as a matrix: a row per year and a column per month."""
+    return sales.revenue_heat_map(history(spark, data_dir))
+
+
 def line_value_histogram(
     spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
 ) -> DataFrame:

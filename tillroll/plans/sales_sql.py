@@ -1,5 +1,6 @@
 """The sales queries in DuckDB SQL."""
 
+from tillroll.functions.dates import MONTH_NAMES
 from tillroll.plans.lines_sql import HISTORY, histogram
 
 _PERIOD_LINES = f"""
@@ -70,6 +71,10 @@ SELECT year, month, strftime(make_date(2000, month, 1), '%b') AS month_name,
 FROM cells LEFT JOIN lines USING (year, month) GROUP BY ALL
 """
 
+REVENUE_HEAT_MAP = f"""
+PIVOT ({REVENUE_YEAR_MONTH}) ON month_name IN {tuple(MONTH_NAMES)} USING sum(revenue) GROUP BY year
+"""
+
 _USUAL_AMOUNTS = f"""
 WITH amounts AS (
     SELECT total_amount AS value, row_number() OVER (ORDER BY total_amount) - 1 AS place,
@@ -77,7 +82,8 @@ WITH amounts AS (
     FROM ({HISTORY})
 )
 SELECT 'amount' AS metric, value FROM amounts
-WHERE 100 * value < (SELECT sum(value * greatest(100 - abs(100 * place - hundredths), 0)) FROM amounts)
+WHERE 100 * value
+    < (SELECT sum(value * greatest(100 - abs(100 * place - hundredths), 0)) FROM amounts)
 """
 LINE_VALUE_HISTOGRAM = f"""
 SELECT * EXCLUDE (metric) FROM ({histogram(_USUAL_AMOUNTS, 60, "line_count")})

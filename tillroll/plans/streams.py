@@ -1,4 +1,4 @@
-"""Queries that read a raw table as a stream until it is exhausted, and return the table it keeps."""
+"""Queries that read a raw table as a stream to its end, and return the table that it keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -38,7 +38,8 @@ SELECT week_start, is_baseline, unnest(['quantity', 'unit_price', 'total_amount'
        unnest([quantity, unit_price, total_amount]) AS value
 FROM (
     SELECT *, false AS is_baseline FROM weekly
-    UNION ALL SELECT *, unnest((SELECT list(DISTINCT week_start) FROM weekly)), true FROM ({HISTORY})
+    UNION ALL
+    SELECT *, unnest((SELECT list(DISTINCT week_start) FROM weekly)), true FROM ({HISTORY})
 )
 """
 WEEKLY_LINE_DRIFT = f"""

@@ -17,8 +17,8 @@ class SchemaError(ValueError):
 class Table:
     """Name, columns and layout of a table.
 
-    `key` identifies a row for upserts. `sort_by` is the order in which rows are stored and must
-    begin with the `partition_by` columns.
+    `key` identifies a row for upserts. `sort_by` orders the whole table or, if that is split into
+    folders by `partition_by`, each of its files.
     """
 
     name: str
@@ -61,6 +61,13 @@ class Table:
             raise SchemaError(f"Not a valid {self.name} table: {'; '.join(faults)}")
         return rows.select(*self.columns)
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Lay rows out for writing. Rebalancing joins small partitions and splits crowded ones."""
+        if self.partition_by:
+            balanced = rows.hint("rebalance", *self.partition_by)
+            return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        return rows.orderBy(*self.sort_by) if self.sort_by else rows
+
     def from_records(self, spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
         """A few records, such as metrics or model parameters, as rows of this table."""
         schema = StructType.fromDDL(self.ddl)

@@ -161,7 +161,7 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, kind: str, source_version: int) -> Commit:
         started = self._list(table, "commit=*")
         commit = Commit(started[-1].version + 1 if started else 1, kind, source_version)
-        writer = (rows.orderBy(*table.sort_by) if table.sort_by else rows).write
+        writer = table.arrange(rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
             self._folder(table, commit),
             table.file_format,

@@ -11,7 +11,9 @@ def checkpointed_writer(
 ) -> DataStreamWriter:
     """A writer that resumes where the last one of this name in the warehouse stopped.
 
-    With an `interval`, such as "10 minutes", it keeps running. Without, it ends when it has caught up.
+    With an `interval`, such as "10 minutes", it keeps running. Without, it ends once caught up.
     """
     writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"_streams/{name}"))
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
