@@ -38,8 +38,8 @@ from tillroll.streaming import lines, stock_alerts
 log = logging.getLogger(__name__)
 
 _OPTIONS = {
-    "input": {"required": True, "help": "file or folder to read"},
-    "format": {"choices": ["parquet", "csv"], "help": "format of the input (default parquet)"},
+    "input": {"dest": "path", "required": True, "help": "file or folder to read"},
+    "format": {"dest": "file_format", "choices": ["parquet", "csv"]},
     "interval": {"help": "keep running at this interval, such as '10 minutes'"},
     "key": {"choices": ["country", "stock_code"], "required": True},
     "lines": {"type": int},
@@ -65,10 +65,10 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-def _raw_lines(warehouse: Warehouse, input: str, format: str = "parquet") -> DataFrame:
-    if format == "csv":
-        return normalize_types(read_transactions(warehouse.spark, input))
-    return warehouse.spark.read.parquet(input)
+def _raw_lines(warehouse: Warehouse, path: str, file_format: str = "parquet") -> DataFrame:
+    if file_format == "csv":
+        return normalize_types(read_transactions(warehouse.spark, path))
+    return warehouse.spark.read.parquet(path)
 
 
 def _refreshes(warehouse: Warehouse, settings: Settings) -> list[lines.Refresh]:
@@ -91,9 +91,9 @@ def _show(page: dashboard.Page) -> bool:
 
 
 @_command("run", "input", *_SETTINGS)
-def _run(warehouse: Warehouse, input: str, **settings) -> bool:
+def _run(warehouse: Warehouse, path: str, **settings) -> bool:
     """Run all six stages on Parquet invoice lines, or resume an unfinished run."""
-    outcomes = full_run.run(warehouse, input, Settings(**settings))
+    outcomes = full_run.run(warehouse, path, Settings(**settings))
     outcomes.orderBy("stage_no").show()
     return outcomes.where(outcomes["status"] == full_run.FAILED).isEmpty()
 
@@ -162,34 +162,32 @@ def _churn_outlook(warehouse: Warehouse, **settings) -> None:
 
 
 @_command("import-csv", "input")
-def _import_csv(warehouse: Warehouse, input: str) -> None:
+def _import_csv(warehouse: Warehouse, path: str) -> None:
     """Type Latin-1 CSV exports, quarantine bad lines, and print the typed table's folder."""
-    csv_import.run(warehouse, read_csv_records(warehouse.spark, input))
+    csv_import.run(warehouse, read_csv_records(warehouse.spark, path))
     print(*warehouse.folders(tables.CSV_INVOICE_LINES))
 
 
 @_command("deliver", "input", "churn_days", "lead_time_days", "service_z")
-def _deliver(warehouse: Warehouse, input: str, **settings) -> None:
+def _deliver(warehouse: Warehouse, path: str, **settings) -> None:
     """Merge a delivery of invoice lines and refresh the tables derived from them."""
-    merge_delivery(warehouse, _raw_lines(warehouse, input))
+    merge_delivery(warehouse, _raw_lines(warehouse, path))
     for update in _refreshes(warehouse, Settings(**settings)):
         update(warehouse)
 
 
 @_command("stream-lines", "input", "interval", "churn_days", "lead_time_days", "service_z")
-def _stream_lines(
-    warehouse: Warehouse, input: str, interval: str | None = None, **settings
-) -> None:
-    """Do the same for every Parquet file that lands in a folder."""
-    raw = stream_files(warehouse.spark, input, INVOICE_LINES)
+def _stream_lines(warehouse: Warehouse, path: str, interval: str | None = None, **settings) -> None:
+    """Treat every Parquet file that lands in a folder as a delivery."""
+    raw = stream_files(warehouse.spark, path, INVOICE_LINES)
     refreshes = _refreshes(warehouse, Settings(**settings))
     lines.start(warehouse, raw, refreshes, interval).awaitTermination()
 
 
 @_command("stream-stock", "input", "interval")
-def _stream_stock(warehouse: Warehouse, input: str, interval: str | None = None) -> None:
+def _stream_stock(warehouse: Warehouse, path: str, interval: str | None = None) -> None:
     """Raise alerts for the stock counts that land in a folder."""
-    counts = stream_files(warehouse.spark, input, STOCK_COUNTS)
+    counts = stream_files(warehouse.spark, path, STOCK_COUNTS)
     levels = warehouse.read(tables.INVENTORY_RECOMMENDATIONS)
     stock_alerts.start(warehouse, counts, levels, interval).awaitTermination()
 

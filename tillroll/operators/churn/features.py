@@ -34,9 +34,11 @@ BEHAVIOUR = (
 FEATURES = (*BEHAVIOUR, *SCORES)
 
 
-def churn_cutoff(lines: DataFrame, churn_days: int = CHURN_DAYS) -> datetime | None:
-    """The moment `churn_days` before the latest of the clean lines, if there are any."""
-    latest = lines.agg(F.max("invoice_ts")).toArrow()[0][0].as_py()
+def churn_cutoff(
+    sales: DataFrame, churn_days: int = CHURN_DAYS, time: str = "invoice_ts"
+) -> datetime | None:
+    """The moment `churn_days` before the latest `time` of the sales, if there are any."""
+    latest = sales.agg(F.max(time)).toArrow()[0][0].as_py()
     return latest and latest - timedelta(days=churn_days)
 
 

@@ -9,7 +9,7 @@ from tillroll.operators import rfm
 from tillroll.operators.segmentation import density, kmeans, profile
 from tillroll.operators.segmentation.points import AXES, principal_components, with_points
 from tillroll.plans.lines import history
-from tillroll.session import materialize
+from tillroll.session import materialize, spread
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -34,7 +34,7 @@ def kmeans_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inertia and silhouette of 2 to 10 clusters, with the best count marked."""
-    points = materialize(scaled_rfm_features(spark, data_dir))
+    points = materialize(spread(scaled_rfm_features(spark, data_dir), "customer_id"))
     return kmeans.compare_cluster_counts(points, kmeans.fit_candidates(points))
 
 

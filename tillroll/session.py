@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     # Spark drops each intermediate result once nothing refers to it.
@@ -23,9 +24,16 @@ SESSION_DEFAULTS = {
 def build_session(
     app_name: str = "tillroll", master: str | None = None, conf: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session for the jobs. Sizing is left to `spark-submit` or to `conf`."""
+    """Start a session for the jobs. A cluster's sizing is left to `spark-submit` or to `conf`."""
     builder = SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS | dict(conf or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get(TASKS_SETTING, None) is None:
+        spark.conf.set(TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillroll-")
     if context.getCheckpointDir() is None:
@@ -57,7 +65,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks the session is set to run after a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(TASKS_SETTING))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
