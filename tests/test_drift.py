@@ -91,8 +91,9 @@ def test_identical_disjoint_and_empty_sides(spark, current, expected):
     assert [tuple(row) for row in results.collect()] == expected
 
 
-def test_the_exact_p_value_counts_all_interleavings(spark):
-    a, everything = [0, 1, 2, 4, 7], range(12)
+@pytest.mark.parametrize("a", [[0, 1, 2, 4, 7], [0, 1, 2], [1, 3, 5, 7, 9, 11], [*range(2, 10)]])
+def test_the_exact_p_value_counts_all_interleavings(spark, a):
+    everything = range(12)
     b = np.setdiff1d(everything, a)
     widest = [
         gaps(side, np.setdiff1d(everything, side))[1].max()

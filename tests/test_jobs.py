@@ -3,12 +3,21 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import clean_table, column, frame, line, random_lines, raw_table
+from tests.support import (
+    assert_same_rows,
+    clean_table,
+    column,
+    frame,
+    line,
+    random_lines,
+    raw_table,
+)
 from tillroll import cli
 from tillroll.jobs import dashboard, drift, forecast, full_run, ingestion, live_churn, tables
 from tillroll.jobs.metrics import read_metrics
 from tillroll.operators.cleaning import clean_lines
 from tillroll.settings import Settings
+from tillroll.sources.csv_files import as_csv
 from tillroll.sources.sample_data import sample_lines
 from tillroll.sources.warehouse import Warehouse
 
@@ -96,6 +105,13 @@ def test_pages_fall_back_on_what_is_stored(finished, warehouse):
     assert blended[:2] == ("ensemble", pytest.approx(days.yhat_ensemble.sum()))
 
 
+@pytest.mark.parametrize("name", ["cleaned_lines", "inventory_recommendations", "drift_results"])
+def test_a_result_survives_its_csv_export(finished, name):
+    assert cli.main(["export-table", "--table", name, "--warehouse", finished.root]) == 0
+    stored = tables.RESULTS[name]
+    assert_same_rows(finished.read(as_csv(stored)), finished.read(stored))
+
+
 def test_a_short_series_leaves_no_sequence_forecast(spark, finished, warehouse):
     warehouse.replace(tables.SEQUENCE_FORECAST, finished.read(tables.SEQUENCE_FORECAST))
     too_few_days = finished.read(tables.DAILY_SALES).orderBy("ds").limit(150)

@@ -7,8 +7,6 @@ from dataclasses import fields
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from tillroll.jobs import (
     churn,
     csv_import,
@@ -24,11 +22,10 @@ from tillroll.jobs import (
     tables,
 )
 from tillroll.jobs.deliveries import merge_delivery
-from tillroll.operators.cleaning import normalize_types
 from tillroll.operators.inventory import SERVICE_LEVELS, STATUSES
 from tillroll.session import build_session
 from tillroll.settings import Settings
-from tillroll.sources.csv_files import read_csv_records, read_transactions
+from tillroll.sources.csv_files import as_csv, read_csv_records
 from tillroll.sources.inputs import INVOICE_LINES, STOCK_COUNTS, stream_files
 from tillroll.sources.sample_data import sample_lines
 from tillroll.sources.table import SchemaError
@@ -42,6 +39,7 @@ _OPTIONS = {
     "format": {"dest": "file_format", "choices": ["parquet", "csv"]},
     "interval": {"help": "keep running at this interval, such as '10 minutes'"},
     "key": {"choices": ["country", "stock_code"], "required": True},
+    "table": {"choices": list(tables.RESULTS), "required": True},
     "lines": {"type": int},
     "customers": {"type": int},
     "start": {"type": date.fromisoformat},
@@ -65,12 +63,6 @@ def _command(name: str, *options: str) -> Callable:
     return register
 
 
-def _raw_lines(warehouse: Warehouse, path: str, file_format: str = "parquet") -> DataFrame:
-    if file_format == "csv":
-        return normalize_types(read_transactions(warehouse.spark, path))
-    return warehouse.spark.read.parquet(path)
-
-
 def _refreshes(warehouse: Warehouse, settings: Settings) -> list[lines.Refresh]:
     watching_drift = warehouse.exists(tables.LINE_BASELINE)
     return [
@@ -90,10 +82,10 @@ def _show(page: dashboard.Page) -> bool:
     return page.notice is None
 
 
-@_command("run", "input", *_SETTINGS)
-def _run(warehouse: Warehouse, path: str, **settings) -> bool:
-    """Run all six stages on Parquet invoice lines, or resume an unfinished run."""
-    outcomes = full_run.run(warehouse, path, Settings(**settings))
+@_command("run", "input", "format", *_SETTINGS)
+def _run(warehouse: Warehouse, path: str, file_format: str = "parquet", **settings) -> bool:
+    """Run all six stages on raw invoice lines, or resume an unfinished run."""
+    outcomes = full_run.run(warehouse, path, Settings(**settings), file_format)
     outcomes.orderBy("stage_no").show()
     return outcomes.where(outcomes["status"] == full_run.FAILED).isEmpty()
 
@@ -101,7 +93,7 @@ def _run(warehouse: Warehouse, path: str, **settings) -> bool:
 @_command("ingestion", "input", "format")
 def _ingestion(warehouse: Warehouse, **source) -> None:
     """Store the cleaned, RFM and daily sales tables."""
-    ingestion.run(warehouse, _raw_lines(warehouse, **source))
+    ingestion.run(warehouse, ingestion.read_raw_lines(warehouse.spark, **source))
 
 
 @_command("segmentation", "seed")
@@ -171,7 +163,7 @@ def _import_csv(warehouse: Warehouse, path: str) -> None:
 @_command("deliver", "input", "churn_days", "lead_time_days", "service_z")
 def _deliver(warehouse: Warehouse, path: str, **settings) -> None:
     """Merge a delivery of invoice lines and refresh the tables derived from them."""
-    merge_delivery(warehouse, _raw_lines(warehouse, path))
+    merge_delivery(warehouse, ingestion.read_raw_lines(warehouse.spark, path))
     for update in _refreshes(warehouse, Settings(**settings)):
         update(warehouse)
 
@@ -206,6 +198,14 @@ def _export(warehouse: Warehouse, **controls) -> None:
     print(*warehouse.folders(tables.REORDER_EXPORT))
 
 
+@_command("export-table", "table")
+def _export_table(warehouse: Warehouse, table: str) -> None:
+    """Write a stored result as CSV and print its folder."""
+    stored = tables.RESULTS[table]
+    warehouse.replace(as_csv(stored), warehouse.read(stored))
+    print(*warehouse.folders(as_csv(stored)))
+
+
 @_command("sales-page", "start", "end")
 def _sales_page(warehouse: Warehouse, **controls) -> bool:
     """Print the sales dashboard's tables."""

@@ -1,14 +1,22 @@
 """Turn raw invoice lines into the cleaned, RFM and daily sales tables that later jobs read."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import refresh, tables
 from tillroll.jobs.metrics import record_metrics
-from tillroll.operators.cleaning import clean_lines, cleaning_audit
+from tillroll.operators.cleaning import clean_lines, cleaning_audit, normalize_types
+from tillroll.sources.csv_files import read_transactions
 from tillroll.sources.inputs import INVOICE_LINES
 from tillroll.sources.warehouse import Warehouse
 
 
+def read_raw_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Raw invoice lines from Parquet files, or from trusted Latin-1 CSV files with a header."""
+    if file_format == "csv":
+        return normalize_types(read_transactions(spark, path))
+    return spark.read.load(path, file_format)
+
+
 def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Check the schema of `raw`, replace the cleaned table with its clean lines, and return it."""
     return warehouse.replace(tables.CLEANED_LINES, clean_lines(INVOICE_LINES.validate(raw)))

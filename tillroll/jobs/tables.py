@@ -4,7 +4,7 @@ from tillroll.functions.numbers import MONEY
 from tillroll.operators.forecasting.additive import COEFFICIENTS, PREDICTIONS
 from tillroll.operators.inventory import PRODUCT
 from tillroll.operators.rfm import SCORES
-from tillroll.sources.csv_files import CSV_OPTIONS
+from tillroll.sources.csv_files import as_csv
 from tillroll.sources.inputs import INVOICE_CSV_RECORDS, INVOICE_LINES
 from tillroll.sources.table import Table
 
@@ -248,16 +248,16 @@ INVENTORY_RECOMMENDATIONS = Table(
     },
     sort_by=("priority_score", *PRODUCT),
 )
-REORDER_EXPORT = Table(
-    "reorder_export",
-    {
-        **_PRODUCT,
-        "avg_daily_demand": "double",
-        **_all("bigint", "adj_safety_stock", "adj_reorder_point", "eoq"),
-        "stock_status": "string",
-    },
-    file_format="csv",
-    file_options=CSV_OPTIONS,
+REORDER_EXPORT = as_csv(
+    Table(
+        "reorder_list",
+        {
+            **_PRODUCT,
+            "avg_daily_demand": "double",
+            **_all("bigint", "adj_safety_stock", "adj_reorder_point", "eoq"),
+            "stock_status": "string",
+        },
+    )
 )
 DAILY_DEMAND = Table("daily_demand", {**_PRODUCT, **_DAY, "units": "bigint"}, key=(*PRODUCT, "ds"))
 REORDER_POINTS = Table(
@@ -330,6 +330,25 @@ RUN_LOG = Table(
     },
 )
 
+# The main results of the batch jobs, which can be exported as CSV.
+RESULTS = {
+    table.name: table
+    for table in (
+        CLEANED_LINES,
+        RFM_SCORES,
+        DAILY_SALES,
+        SEGMENTED_CUSTOMERS,
+        CLUSTER_SUMMARY,
+        ADDITIVE_FORECAST,
+        SEQUENCE_FORECAST,
+        ENSEMBLE_FORECAST,
+        CHURN_FEATURES,
+        CHURN_SCORES,
+        INVENTORY_RECOMMENDATIONS,
+        DRIFT_RESULTS,
+    )
+}
+
 
 def metrics_table(job: str) -> Table:
     """The table of the figures that a job reports, each with its target if it has one."""

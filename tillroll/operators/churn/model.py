@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import quotient
-from tillroll.operators.churn.boosting import BLOCK_ROWS, Fit, boost
+from tillroll.operators.churn.boosting import Fit, boost
 from tillroll.operators.churn.features import FEATURES
 from tillroll.operators.churn.trees import BINS, NODE, BoostingSettings, tree_sum
 from tillroll.operators.drift import numeric_features, value_counts
@@ -102,7 +102,6 @@ class ChurnModel:
         train: DataFrame,
         settings: BoostingSettings = BoostingSettings(),
         features: Sequence[str] = FEATURES,
-        block_rows: int = BLOCK_ROWS,
     ) -> "ChurnModel":
         """Learn `churned` from all rows of `train`. With one class, that class is predicted."""
         binning = Binning.fit(train, features)
@@ -110,7 +109,7 @@ class ChurnModel:
         if math.isinf(base):
             return cls(binning, settings, base, np.zeros((0, 2**settings.max_depth), NODE))
         rows = binning.with_bins(train.withColumn("fold", F.lit(0)))
-        return cls(binning, settings, base, boost(rows, [Fit(settings, base)], block_rows)[0])
+        return cls(binning, settings, base, boost(rows, [Fit(settings, base)])[0])
 
     @property
     def knows_both_classes(self) -> bool:

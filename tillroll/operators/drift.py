@@ -114,16 +114,16 @@ def _exact_ks_tail(a: int, b: int, gap: float) -> float:
     """Chance that a random interleaving of a and b values opens a gap this wide (Hodges, 1958)."""
     if max(a, b) > MAX_EXACT_ROWS:
         return math.nan
-    taken = np.arange(a + 1)
-    chance = (taken == 0).astype(float)
-    limit, escaped = round(gap * a * b), 0.0
+    # The chance of having drawn `first`, `first + 1`, ... of the a values with no such gap so far.
+    chance, first, limit = np.ones(1), 0, round(gap * a * b)
     for drawn in range(1, a + b + 1):
-        advancing = chance * (a - taken) / (a + b - drawn + 1)
-        chance += np.roll(advancing, 1) - advancing
-        outside = np.abs(taken * b - (drawn - taken) * a) >= limit
-        escaped += chance[outside].sum()
-        chance[outside] = 0.0
-    return min(escaped, 1.0)
+        advancing = chance * (a - first - np.arange(len(chance))) / (a + b - drawn + 1)
+        chance = np.append(chance - advancing, 0.0)
+        chance[1:] += advancing
+        low = max((drawn * a - limit) // (a + b) + 1, first)
+        high = max((drawn * a + limit - 1) // (a + b) + 1, low)
+        chance, first = chance[low - first : high - first], low
+    return max(1 - chance.sum(), 0.0)
 
 
 def _ks_verdicts(gaps: DataFrame, keys: Sequence[str], exact: bool = False) -> DataFrame:

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Iterations and micro-batches repeat more plans than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application, one class path: without isolation, streams reuse the generated code too.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
