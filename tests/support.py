@@ -21,7 +21,8 @@ from tillroll.sources.inputs import INVOICE_LINES
 def local_session() -> SparkSession:
     """The tests' session. Its time zone has daylight saving, which no result may depend on."""
     conf = {
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",

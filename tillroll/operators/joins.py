@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# How many rows are broadcast, fetched as a summary, and put into one constant, at most.
 MAX_BROADCAST_ROWS = 500_000
 MAX_SUMMARY_ROWS = 100_000
 SETTINGS_PER_PASS = 10_000
@@ -54,16 +55,21 @@ def matching(rows: DataFrame, wanted: DataFrame, columns: Sequence[str]) -> Data
     return rows.alias("ours").join(wanted.alias("theirs"), _equal_in(columns), "left_semi")
 
 
-def absent_from(new: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+def absent_from(
+    new: DataFrame, stored: DataFrame, columns: Sequence[str], stored_repeats: bool = False
+) -> DataFrame:
     """The materialized `new` rows that equal no `stored` row in `columns`, nulls equalling nulls.
 
     An anti-join cannot broadcast its left side. So if the new rows are few, their hashes are
-    broadcast to thin out the stored rows first, and only likely matches are shuffled.
+    broadcast to thin out the stored rows first, and only likely matches are shuffled. Where
+    `stored_repeats` in those columns, its copies are collapsed so that none can crowd a task.
     """
+    stored = stored.select(*columns)
     if fits_broadcast(new):
         hashes = F.broadcast(new.select(F.xxhash64(*columns).alias("_hash")))
         stored = stored.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
-    stored = stored.select(*columns).distinct()
+    if stored_repeats:
+        stored = stored.distinct()
     return new.alias("ours").join(stored.alias("theirs"), _equal_in(columns), "left_anti")
 
 

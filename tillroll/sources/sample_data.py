@@ -10,7 +10,7 @@ from tillroll.settings import SEED
 from tillroll.sources.inputs import INVOICE_LINES
 
 # What the sample shop sells, where (in percent of lines) and when.
-PRODUCTS = ["Widget A", "Widget B", "Gadget X", "Tool Y", "Product Z", "Item Alpha", "Item Beta"]
+PRODUCTS = ["Mug", "Jug", "Teapot", "Platter", "Colander", "Lantern", "Doorstop"]
 COUNTRY_SHARES = {"United Kingdom": 70, "Germany": 10, "France": 10, "Spain": 5, "Australia": 5}
 FIRST_DAY, LAST_DAY = date(2022, 1, 1), date(2024, 12, 31)
 
