@@ -3,19 +3,11 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import (
-    assert_same_rows,
-    clean_table,
-    column,
-    frame,
-    line,
-    random_lines,
-    raw_table,
-)
+from tests.support import assert_same_rows, column, frame, line, random_lines, raw_table
 from tillroll import cli
 from tillroll.jobs import dashboard, drift, forecast, full_run, ingestion, live_churn, tables
 from tillroll.jobs.metrics import read_metrics
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.churn.features import BEHAVIOUR
 from tillroll.settings import Settings
 from tillroll.sources.csv_files import as_csv
 from tillroll.sources.sample_data import sample_lines
@@ -132,18 +124,16 @@ def test_drift_needs_features_and_alerts_on_a_shift(finished, warehouse, caplog)
     assert drift.run(warehouse, alerts.append).first().retrain_advised and len(alerts) == 1
 
 
-def test_the_live_model_is_replaced_only_on_drift(spark, warehouse):
-    lines, alerts = clean_lines(sample_lines(spark, lines=2000, customers=150)), []
-    trained = column(live_churn.train(warehouse, lines), "churn_probability", "customer_id")
-    kept = frame(live_churn.retrain_on_drift(warehouse, lines, alert=alerts.append), "customer_id")
+def test_the_live_model_is_replaced_only_on_drift(finished, warehouse):
+    features, alerts = finished.read(tables.CHURN_FEATURES), []
+    trained = column(live_churn.train(warehouse, features), "churn_probability", "customer_id")
+    kept = frame(live_churn.retrain_on_drift(warehouse, features, alerts.append), "customer_id")
     assert list(kept.churn_probability) == trained and not kept.retrained.any() and not alerts
     assert warehouse.version(tables.LIVE_CHURN_MODEL) == 1
 
-    busier = clean_lines(sample_lines(spark, lines=5000, customers=150))
-    assert live_churn.retrain_on_drift(warehouse, busier, alert=alerts.append).first().retrained
+    doubled = features.withColumns({name: 2 * F.col(name) for name in BEHAVIOUR})
+    assert live_churn.retrain_on_drift(warehouse, doubled, alerts.append).first().retrained
     assert (warehouse.version(tables.LIVE_CHURN_MODEL), len(alerts)) == (2, 1)
-    newcomer = live_churn.score_current_customers(warehouse, clean_table(spark, [line()])).first()
-    assert newcomer.recency_days == 0 and 0 < newcomer.churn_probability < 1
 
 
 @pytest.fixture

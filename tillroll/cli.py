@@ -22,9 +22,10 @@ from tillroll.jobs import (
     tables,
 )
 from tillroll.jobs.deliveries import merge_delivery
+from tillroll.operators.churn.features import features_then_and_now
 from tillroll.operators.inventory import SERVICE_LEVELS, STATUSES
 from tillroll.session import build_session
-from tillroll.settings import Settings
+from tillroll.settings import CHURN_DAYS, SEED, Settings
 from tillroll.sources.csv_files import as_csv, read_csv_records
 from tillroll.sources.inputs import INVOICE_LINES, STOCK_COUNTS, stream_files
 from tillroll.sources.sample_data import sample_lines
@@ -144,13 +145,14 @@ def _forecast_demand(warehouse: Warehouse, **settings) -> None:
 
 
 @_command("churn-outlook", "seed", "churn_days")
-def _churn_outlook(warehouse: Warehouse, **settings) -> None:
+def _churn_outlook(warehouse: Warehouse, seed: int = SEED, churn_days: int = CHURN_DAYS) -> None:
     """Train the leak-free model, or renew it on drift, and score today's customers."""
-    cleaned = warehouse.read(tables.CLEANED_LINES)
-    saved = warehouse.exists(tables.LIVE_CHURN_MODEL)
-    update = live_churn.retrain_on_drift if saved else live_churn.train
-    update(warehouse, cleaned, Settings(**settings))
-    live_churn.score_current_customers(warehouse, cleaned)
+    then, now = features_then_and_now(warehouse.read(tables.CLEANED_LINES), churn_days)
+    if warehouse.exists(tables.LIVE_CHURN_MODEL):
+        live_churn.retrain_on_drift(warehouse, then)
+    else:
+        live_churn.train(warehouse, then, seed)
+    live_churn.score_current_customers(warehouse, now)
 
 
 @_command("import-csv", "input")

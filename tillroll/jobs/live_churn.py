@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from tillroll.jobs import drift, tables
 from tillroll.jobs.churn import QUALITY_TARGETS, quality_figures
 from tillroll.jobs.metrics import record_metrics
-from tillroll.operators.churn.features import churn_features_at_cutoff, current_features
 from tillroll.operators.churn.model import ChurnModel
 from tillroll.operators.churn.splits import with_split_and_folds
 from tillroll.operators.churn.trees import BoostingSettings
 from tillroll.session import materialize
-from tillroll.settings import Settings
+from tillroll.settings import SEED
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -20,12 +19,8 @@ def load_model(warehouse: Warehouse) -> ChurnModel:
     return ChurnModel.from_record(warehouse.load_records(tables.LIVE_CHURN_MODEL)[0])
 
 
-def train(warehouse: Warehouse, lines: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Fit and save the model, and return its customers with features, split and scores."""
-    return _train(warehouse, churn_features_at_cutoff(lines, settings.churn_days), settings.seed)
-
-
-def _train(warehouse: Warehouse, features: DataFrame, seed: int) -> DataFrame:
+def train(warehouse: Warehouse, features: DataFrame, seed: int = SEED) -> DataFrame:
+    """Fit and save the model on leak-free `features`, and return them with split and scores."""
     baseline = warehouse.replace(tables.LIVE_CHURN_BASELINE, features)
     customers = materialize(with_split_and_folds(baseline, seed))
     model = ChurnModel.fit(customers.where("NOT is_test"), BoostingSettings(seed=seed))
@@ -37,29 +32,25 @@ def _train(warehouse: Warehouse, features: DataFrame, seed: int) -> DataFrame:
     return scores
 
 
-def score_current_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Store each of today's customers' chance of not buying again within the churn window."""
-    scores = load_model(warehouse).score(current_features(lines))
-    return warehouse.replace(tables.CHURN_OUTLOOK, scores)
+def score_current_customers(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+    """Store each customer's chance of churning, from the saved model and today's `features`."""
+    return warehouse.replace(tables.CHURN_OUTLOOK, load_model(warehouse).score(features))
 
 
 def retrain_on_drift(
-    warehouse: Warehouse,
-    lines: DataFrame,
-    settings: Settings = Settings(),
-    alert: drift.Alert = drift.log_alert,
+    warehouse: Warehouse, features: DataFrame, alert: drift.Alert = drift.log_alert
 ) -> DataFrame:
-    """Compare the customers of `lines` with the saved model's, retrain if advised, and rescore.
+    """Compare newer leak-free `features` with the saved model's, retrain if advised, and rescore.
 
     The scores are returned with the number of `drifted_features` and whether it was `retrained`.
     """
     model = load_model(warehouse)
     trained_on = warehouse.head(tables.LIVE_CHURN_MODEL).source_version
     baseline = warehouse.read(tables.LIVE_CHURN_BASELINE, trained_on)
-    current = materialize(churn_features_at_cutoff(lines, settings.churn_days))
+    current = materialize(features)
     verdict = drift.check(warehouse, tables.LIVE_DRIFT_RESULTS, baseline, current, alert)
     if verdict.retrain_advised:
-        scores = _train(warehouse, current, settings.seed)
+        scores = train(warehouse, current, model.settings.seed)
     else:
         scores = model.score(current)
     return warehouse.replace(tables.LIVE_CHURN_SCORES, scores).withColumns(

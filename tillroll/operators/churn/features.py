@@ -17,9 +17,6 @@ from tillroll.settings import CHURN_DAYS
 
 RECENT_DAYS = 30
 
-# The columns of the clean lines that features are made from.
-LINE_INPUTS = ("customer_id", "invoice_no", "stock_code", "invoice_ts", "quantity", "total_amount")
-
 BEHAVIOUR = (
     "total_revenue",
     "avg_order_value",
@@ -119,13 +116,26 @@ def churn_features(
 
 def churn_features_at_cutoff(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Like `churn_features`, but scored on the history alone: no feature can see the label."""
-    behaviour = materialize(behaviour_features(lines, churn_cutoff(lines, churn_days)))
-    return with_scores_of(behaviour, "at_cutoff").select("customer_id", *FEATURES, "churned")
+    return _leak_free(materialize(behaviour_features(lines, churn_cutoff(lines, churn_days))))
 
 
-def current_features(lines: DataFrame) -> DataFrame:
-    """Every customer's features as of the latest sale, for predicting who will churn next."""
-    return churn_features_at_cutoff(lines, churn_days=0).drop("churned")
+def features_then_and_now(
+    lines: DataFrame, churn_days: int = CHURN_DAYS
+) -> tuple[DataFrame, DataFrame]:
+    """`churn_features_at_cutoff` to learn from, and the unlabelled features as of the latest sale.
+
+    Both come from one job, so the lines are deduplicated only once.
+    """
+    latest = churn_cutoff(lines, churn_days=0)
+    then = behaviour_features(lines, latest and latest - timedelta(days=churn_days))
+    now = behaviour_features(lines, latest).drop("churned")
+    both = materialize(then.unionByName(now, allowMissingColumns=True))
+    labelled = F.col("churned").isNotNull()
+    return _leak_free(both.where(labelled)), _leak_free(both.where(~labelled)).drop("churned")
+
+
+def _leak_free(behaviour: DataFrame) -> DataFrame:
+    return with_scores_of(behaviour, "at_cutoff").select("customer_id", *FEATURES, "churned")
 
 
 def churn_labels(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:

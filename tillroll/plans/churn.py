@@ -46,7 +46,7 @@ def tune_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the leak-free model, and score its train and test customers."""
-    scores = live_churn.train(Warehouse.scratch(spark), history(spark, data_dir))
+    scores = live_churn.train(Warehouse.scratch(spark), churn_features_at_cutoff(spark, data_dir))
     predicted = predicted_class(F.col("churn_probability")).alias("predicted")
     return scores.select("customer_id", "churned", "is_test", "churn_probability", predicted)
 
@@ -82,16 +82,16 @@ def churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's customers' chance of not buying in the next 90 days, from the reloaded model."""
     warehouse = Warehouse.scratch(spark)
-    lines = materialize(history(spark, data_dir).select(*features.LINE_INPUTS))
-    live_churn.train(warehouse, lines)
-    return live_churn.score_current_customers(warehouse, lines)
+    then, now = features.features_then_and_now(history(spark, data_dir))
+    live_churn.train(warehouse, then)
+    return live_churn.score_current_customers(warehouse, now)
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the history, add the feed, retrain only if the features drifted, and rescore."""
     warehouse = Warehouse.scratch(spark)
-    live_churn.train(warehouse, history(spark, data_dir))
-    scores = live_churn.retrain_on_drift(warehouse, history_and_feed(spark, data_dir))
-    return scores.select(
+    live_churn.train(warehouse, churn_features_at_cutoff(spark, data_dir))
+    current = features.churn_features_at_cutoff(history_and_feed(spark, data_dir))
+    return live_churn.retrain_on_drift(warehouse, current).select(
         "customer_id", "churned", "drifted_features", "retrained", "churn_probability"
     )

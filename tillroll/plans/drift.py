@@ -7,7 +7,6 @@ from tillroll.jobs import tables
 from tillroll.operators import drift
 from tillroll.operators.churn import features
 from tillroll.plans.lines import history
-from tillroll.session import materialize
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -32,8 +31,7 @@ def drift_exact_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drift_between_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether today's customers differ from those a model was trained on 90 days earlier."""
-    lines = materialize(history(spark, data_dir).select(*features.LINE_INPUTS))
-    then, now = features.churn_features_at_cutoff(lines), features.current_features(lines)
+    then, now = features.features_then_and_now(history(spark, data_dir))
     results = drift.ks_drift(then, now, features.FEATURES)
     return drift.with_retraining_advice(results).drop("drift_share")
 

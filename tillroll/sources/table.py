@@ -5,9 +5,12 @@ from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+WRITERS_PER_PARTITION = 4
+
 
 class SchemaError(ValueError):
     """Rows lack a declared column or hold it in another type."""
@@ -62,11 +65,16 @@ class Table:
         return rows.select(*self.columns)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out for writing. Rebalancing joins small partitions and splits crowded ones."""
-        if self.partition_by:
-            balanced = rows.hint("rebalance", *self.partition_by)
-            return balanced.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        return rows.orderBy(*self.sort_by) if self.sort_by else rows
+        """Lay rows out for writing. Partitions are salted, and crowded ones are split further."""
+        if not self.partition_by:
+            return rows.orderBy(*self.sort_by) if self.sort_by else rows
+        order = (*self.partition_by, *self.sort_by)
+        return (
+            rows.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(WRITERS_PER_PARTITION)))
+            .hint("rebalance", *self.partition_by, "_salt")
+            .drop("_salt")
+            .sortWithinPartitions(*order)
+        )
 
     def from_records(self, spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
         """A few records, such as metrics or model parameters, as rows of this table."""
