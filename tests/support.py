@@ -22,10 +22,11 @@ def local_session() -> SparkSession:
     """The tests' session. Its time zone has daylight saving, which no result may depend on."""
     conf = {
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("tillroll-tests", "local[*]", conf)
