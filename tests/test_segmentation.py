@@ -7,7 +7,7 @@ from tests.support import column, frame
 from tillroll.jobs import segmentation
 from tillroll.operators import joins
 from tillroll.operators.segmentation import kmeans
-from tillroll.operators.segmentation.components import connected_components
+from tillroll.operators.components import smallest_connected
 from tillroll.operators.segmentation.density import dbscan, dbscan_summary
 from tillroll.operators.segmentation.points import AXES, principal_components, with_points
 from tillroll.operators.segmentation.profile import BUSINESS_LABELS, cluster_profile
@@ -162,11 +162,9 @@ def test_customers_density_clusters(spark, data_dir, customer_points):
     assert (list(found.dbscan_cluster), list(found.is_core)) == plain_dbscan(customer_points)
 
 
-def test_long_chains_contract_to_their_components(spark):
-    vertices = spark.range(300).withColumn("component", F.col("id"))
-    edges = spark.range(297).selectExpr("id AS a", "id + 3 AS b")
-    found = frame(connected_components(vertices, edges, max_edges_per_task=60), "id")
-    assert list(pd.factorize(found.component)[0]) == [0, 1, 2] * 100
+def test_long_chains_contract_to_their_components(spark, many_partitions):
+    edges = spark.range(297).selectExpr("id AS a", "id + 3 AS b").repartition("b")
+    assert list(frame(smallest_connected(edges), "vertex").leader) == [0, 1, 2] * 100
 
 
 def test_principal_components_equal_the_singular_vectors(spark, data_dir, customer_points):
