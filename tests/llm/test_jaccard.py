@@ -10,7 +10,7 @@ from tests.llm import support
 from tests.llm.support import by_id, corpus, edited, plain_jaccard, prose
 from tillroll.llm import queries
 from tillroll.llm.jaccard import near_duplicates
-from tillroll.llm.signatures import Signer
+from tillroll.llm.signatures import Signer, may_have_partner, parity_sketch
 
 
 def similar_texts() -> list[str]:
@@ -43,7 +43,7 @@ def test_groups_equal_those_of_all_pairs(spark, many_partitions, n, threshold_pc
 
 @settings(deadline=None, max_examples=400)
 @given(st.integers(1, 400), st.integers(50, 100), st.integers(0, 2**32))
-def test_sets_at_the_threshold_share_a_signature(union, threshold_pct, seed):
+def test_sets_at_the_threshold_share_a_signature_and_pass_the_screen(union, threshold_pct, seed):
     random = np.random.default_rng(seed)
     shingles = random.integers(-(2**63), 2**63, union)
     classes = random.choice(3, union, p=random.dirichlet([0.3] * 3))
@@ -55,6 +55,8 @@ def test_sets_at_the_threshold_share_a_signature(union, threshold_pct, seed):
     in_first = random.random(len(differing)) < random.choice([0, 0.5])
     one, other = np.delete(tokens, differing[in_first]), np.delete(tokens, differing[~in_first])
     assert set(signer.sign(one)) & set(signer.sign(other))
+    pair = sorted([one, other], key=len)
+    assert all(may_have_partner(list(map(len, pair)), list(map(parity_sketch, pair)), threshold_pct))
 
 
 def test_no_documents(spark):

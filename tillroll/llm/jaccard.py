@@ -3,6 +3,7 @@
 1. Documents with equal sets are represented by the one with the smallest id.
 2. Similar sets share a signature (see `signatures`). Each signature is led by its most typical
    document, and all documents that follow one leader form a cell, so no pairs are listed.
+   Members whose sketch rules out all others of their cell leave it before any text moves.
 3. A cell is verified in blocks of bounded size, which all hold its leader. Each block reports its
    connected groups as stars.
 4. In a cell of several blocks, members that are not yet connected to the leader are verified against
@@ -20,7 +21,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import arrays
 from tillroll.llm.arrays import Batches, values
-from tillroll.llm.signatures import Signer, frequent_shingles, shingle_sets
+from tillroll.llm.signatures import (
+    Signer,
+    frequent_shingles,
+    may_have_partner,
+    parity_sketch,
+    shingle_sets,
+)
 from tillroll.llm.tables import document_texts
 from tillroll.llm.texts import TEXT_BATCH_BYTES
 from tillroll.operators.components import local_roots, smallest_connected
@@ -31,6 +38,7 @@ from tillroll.session import materialize, spread
 _ALONE, _SPEAKS, _FOLLOWS = 0, 1, 2
 _SIGNATURES_PER_BATCH = 1 << 19
 _DOCUMENTS_PER_BLOCK = 128
+_LARGEST_SCREENED_CELL = 1024
 _MATRIX_CELLS = 1 << 22
 _VERIFIED_DDL = "cell bigint, doc_id bigint, root bigint, links bigint, settled boolean, text string"
 
@@ -48,7 +56,7 @@ def near_duplicates(
     shingle_words: int = 5,
     threshold_pct: int = 80,
     count_links: bool = False,
-    max_frequent: int = 1 << 17,
+    max_frequent: int = 500_000,
     block_shingles: int = 1 << 18,
 ) -> DataFrame:
     """Per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
@@ -68,15 +76,17 @@ def near_duplicates(
     texts = document_texts(docs)
     sets = materialize(
         texts.mapInArrow(
-            lambda batches: _describe(batches, join), "doc_id bigint, n_shingles bigint, set binary"
+            lambda batches: _describe(batches, join),
+            "doc_id bigint, n_shingles bigint, set binary, sketch binary",
         )
     )
     distinct_sets = materialize(
         sets.where(F.col("n_shingles") > 0)
-        .groupBy("set", "n_shingles")
+        .groupBy("set", "n_shingles", "sketch")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
-    verified = _verify_cells(_members(texts, distinct_sets, join, max_frequent), texts, join)
+    members = _screen(_cells(texts, join, max_frequent), distinct_sets, join)
+    verified = _verify_cells(members, texts, join)
 
     leaders = smallest_connected(verified.select("doc_id", "root").toDF("a", "b"))
     groups = distinct_sets.join(leaders.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
@@ -86,7 +96,7 @@ def near_duplicates(
         links = verified.groupBy("doc_id").agg(F.sum("links").alias("links"))
         groups = groups.join(links, "doc_id", "left").fillna(0, "links")
         columns.append(F.coalesce(F.col("links") + F.col("copies") - 1, F.lit(0)).alias("n_links"))
-    groups = materialize(groups.drop("doc_id", "n_shingles"))
+    groups = materialize(groups.drop("doc_id", "n_shingles", "sketch"))
     return sets.join(groups, "set", "left").select(*columns)
 
 
@@ -98,12 +108,13 @@ def _describe(batches: Batches, join: _Join) -> Batches:
                 "doc_id": batch["doc_id"],
                 "n_shingles": list(map(len, sets)),
                 "set": list(map(xxhash.xxh3_128_digest, sets)),
+                "sketch": list(map(parity_sketch, sets)),
             }
         )
 
 
-def _members(texts: DataFrame, distinct_sets: DataFrame, join: _Join, limit: int) -> DataFrame:
-    """The `cell` of each representative `doc_id`, with its `copies`, `weight` and all its `cells`."""
+def _cells(texts: DataFrame, join: _Join, limit: int) -> DataFrame:
+    """The `cells`, named by their leaders, of each `doc_id` that shares a signature."""
     context = texts.sparkSession.sparkContext
     frequent = context.broadcast(frequent_shingles(texts, join.shingle_words, limit))
     signed = texts.sortWithinPartitions("doc_id").mapInArrow(
@@ -124,21 +135,46 @@ def _members(texts: DataFrame, distinct_sets: DataFrame, join: _Join, limit: int
     followers = led.where(follows).select("doc_id", F.col("cell").alias("speaker"))
     pairs = followers.join(speakers, "speaker").select("doc_id", "cell")
     pairs = pairs.union(led.where(~follows).select("doc_id", "cell"))
-    smallest, largest = join.block_shingles // _DOCUMENTS_PER_BLOCK, join.block_shingles
-    weight = F.least(F.greatest("n_shingles", F.lit(smallest)), F.lit(largest)).alias("weight")
     return materialize(
         pairs.select(F.explode(F.array("doc_id", "cell")).alias("doc_id"), "cell")
         .groupBy("doc_id")
-        .agg(F.collect_set("cell").alias("own"))
-        .join(distinct_sets, "doc_id")
-        .select(
-            F.explode("own").alias("cell"),
-            "doc_id",
-            "copies",
-            weight,
-            F.when(F.lit(join.count_links), F.col("own")).alias("cells"),
-        )
+        .agg(F.collect_set("cell").alias("cells"))
+    )
+
+
+def _screen(cells: DataFrame, distinct_sets: DataFrame, join: _Join) -> DataFrame:
+    """A row for each representative and each `cell` in which it may have a partner.
+
+    A cell too large for one task is scattered instead, and all its members go on to be verified.
+    """
+
+    def screen(batches: Batches) -> Batches:
+        for rows in arrays.whole_groups(batches, "cell", "salt"):
+            sizes, sketches = rows["n_shingles"].to_pylist(), rows["sketch"].to_pylist()
+            stays = values(rows, "large").copy()
+            for first, count in zip(*arrays.runs(values(rows, "cell"), values(rows, "salt"))):
+                own = slice(first, first + count)
+                stays[own] |= may_have_partner(sizes[own], sketches[own], join.threshold_pct)
+            yield rows.drop_columns("sketch").filter(stays)
+
+    cell = F.explode("cells").alias("cell")
+    large = cells.select(cell).groupBy("cell").count().where(F.col("count") > _LARGEST_SCREENED_CELL)
+    members = (
+        cells.select("*", cell)
+        .withColumn("cells", F.when(F.lit(join.count_links), F.col("cells")))
+        .join(materialize(large), "cell", "left")
+        .join(distinct_sets.drop("set"), "doc_id")
+        .withColumn("large", F.col("count").isNotNull())
+        .withColumn("salt", F.when(F.col("large"), F.col("doc_id")).otherwise(0))
+    )
+    screened = (
+        spread(members, "cell", "salt")
+        .sortWithinPartitions("cell", "salt", "n_shingles")
+        .mapInArrow(screen, members.drop("sketch").schema)
     )
+    lightest, heaviest = join.block_shingles // _DOCUMENTS_PER_BLOCK, join.block_shingles
+    weight = F.least(F.greatest("n_shingles", F.lit(lightest)), F.lit(heaviest)).alias("weight")
+    return materialize(screened.select("cell", "doc_id", "copies", weight, "cells"))
 
 
 def _sign(batches: Batches, signer: Signer, join: _Join) -> Batches:

@@ -4,6 +4,9 @@ Tokens are hashed shingles in one global order, rare ones first. Two similar set
 in that order. Where a set has too few rare tokens for that, one frequent token would pair it with
 many others. So its prefix is extended, and frequent tokens are indexed only in combinations: pairs
 in the first frequent class, triples in the second. Similar sets still always share a signature.
+
+Among rare tokens the longest come first, since long words are seldom put together twice by chance.
+A signature also names a level of set size, so sets of very different sizes share none.
 """
 
 from functools import lru_cache
@@ -22,16 +25,24 @@ from tillroll.llm.texts import TEXT_BATCH_BYTES, Words, lowered
 
 _SHINGLES_PER_COUNT = 1 << 21
 _MIN_BATCH_COUNT = 4
-_VERY_FREQUENT_COUNT = 256
+_REPORT_ONE_IN = 64
+_FREQUENT_COUNT, _VERY_FREQUENT_COUNT = 128, 1024
 _CLASS_SHIFT = 62
+_LENGTH_BITS = 6
 # Prefix tokens that one part of each frequent class can hold without yielding a signature: 1 + 2.
 _SLACK_PER_PART = 3
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
-    """The sorted, distinct hashes of each text's shingles. A shorter text is one shingle."""
+    """The sorted, distinct hashes of each text's shingles. A shorter text is one shingle.
+
+    The top bits of a hash fall as the shingle's words get longer.
+    """
     words = Words(lowered(texts))
     grams, sets = gram_hashes(words.symbols, shingle_words), []
+    letters = arrays.offsets_of(words.ends - words.starts)
+    brevity = (1 << _LENGTH_BITS) - 1 - (letters[shingle_words:] - letters[:-shingle_words])
+    grams = np.maximum(brevity, 0).view(np.uint64) << 64 - _LENGTH_BITS | grams >> _LENGTH_BITS
     for first, count in zip(words.first.tolist(), words.counts.tolist()):
         if count >= shingle_words or not count:
             sets.append(distinct(grams[first : first + max(count - shingle_words + 1, 0)]))
@@ -44,8 +55,8 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
 def frequent_shingles(texts: DataFrame, shingle_words: int, limit: int) -> pa.Table:
     """The up to `limit` shingles that most documents hold, with their `token_class`, 1 or 2.
 
-    Every document is counted, but a batch reports only shingles that several of its documents hold.
-    Classes merely steer the search: any assignment finds the same links.
+    Every document is counted. A batch reports the shingles that several of its documents hold, and
+    an unbiased thinning of the others. Classes merely steer the search: any find the same links.
     """
 
     def count(batches: Batches) -> Batches:
@@ -56,14 +67,17 @@ def frequent_shingles(texts: DataFrame, shingle_words: int, limit: int) -> pa.Ta
         for rows in arrays.packed(shingles, _SHINGLES_PER_COUNT):
             ordered = np.sort(values(rows, "shingle")).view(np.int64)
             first, holders = arrays.runs(ordered)
-            often = holders >= _MIN_BATCH_COUNT
-            yield pa.record_batch({"shingle": ordered[first[often]], "holders": holders[often]})
+            weight = (holders >= _MIN_BATCH_COUNT).astype(np.int64)
+            weight[::_REPORT_ONE_IN] = np.where(weight[::_REPORT_ONE_IN], 1, _REPORT_ONE_IN)
+            counts = pa.record_batch({"shingle": ordered[first], "holders": holders * weight})
+            yield counts.filter(weight > 0)
 
     token_class = F.when(F.col("holders") >= _VERY_FREQUENT_COUNT, 2).otherwise(1)
     return (
         texts.mapInArrow(count, "shingle bigint, holders bigint")
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"))
+        .where(F.col("holders") >= _FREQUENT_COUNT)
         .orderBy(F.desc("holders"), "shingle")
         .limit(limit)
         .select("shingle", token_class.cast("tinyint").alias("token_class"))
@@ -71,6 +85,33 @@ def frequent_shingles(texts: DataFrame, shingle_words: int, limit: int) -> pa.Ta
     )
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """One to two bits per shingle: whether an odd number of them falls on each position."""
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount(shingles.view(np.int64) & width - 1, minlength=width)
+    return np.packbits(counts & 1).tobytes()
+
+
+def may_have_partner(sizes: list[int], sketches: list[bytes], threshold_pct: int) -> list[bool]:
+    """For sets in order of size, whether another of them can be similar. False is certain.
+
+    Sketches differ in no more bits than their sets differ in members (Sandes et al., 2020).
+    """
+    numbers, possible = [int.from_bytes(own, "big") for own in sketches], [False] * len(sizes)
+    for larger, bits in enumerate(numbers):
+        width = 8 * len(sketches[larger])
+        for smaller in reversed(range(larger)):
+            if 100 * sizes[smaller] < threshold_pct * sizes[larger]:
+                break
+            while width > 8 * len(sketches[smaller]):
+                width //= 2
+                bits = (bits >> width) ^ (bits & (1 << width) - 1)
+            allowed = (100 - threshold_pct) * (sizes[smaller] + sizes[larger])
+            if (100 + threshold_pct) * (bits ^ numbers[smaller]).bit_count() <= allowed:
+                possible[smaller] = possible[larger] = True
+    return possible
+
+
 class Signer:
     """Makes the signatures of sets for a similarity of `threshold_pct` percent."""
 
@@ -85,7 +126,9 @@ class Signer:
     def ordered(self, shingles: np.ndarray) -> np.ndarray:
         """The set's tokens in the global order: the class in the top bits, then the hash."""
         classes = self._classes[shingles.view(np.int64) & self._mask].astype(np.uint64)
-        return np.sort(classes << _CLASS_SHIFT | shingles >> 64 - _CLASS_SHIFT)
+        # Frequent tokens drop their length, as they must spread evenly over the parts of a class.
+        keys = np.where(classes, shingles << _LENGTH_BITS, shingles)
+        return np.sort(classes << _CLASS_SHIFT | keys >> 64 - _CLASS_SHIFT)
 
     @staticmethod
     def rarity(tokens: np.ndarray) -> int:
@@ -96,11 +139,10 @@ class Signer:
         """The signatures of a non-empty set of ordered tokens."""
         overlap = self._overlap(len(tokens))
         needed = len(tokens) - overlap + 1
-        if not tokens[needed - 1] >> _CLASS_SHIFT:
-            return tokens[:needed]
         # Two sets must split the classes alike, so both use the level of the smaller.
         levels = range(self._level(overlap), self._level(len(tokens)) + 1)
-        return distinct(np.concatenate([self._at_level(tokens, needed, lv) for lv in levels]))
+        signatures = [self._at_level(tokens, needed, level) ^ level + 1 for level in levels]
+        return np.concatenate(signatures)
 
     def _overlap(self, size: int) -> int:
         """How many tokens a set of this size shares, at least, with any similar set."""
@@ -116,7 +158,7 @@ class Signer:
         A partner that shares no combination of a part holds fewer than k of its tokens. The prefix
         ends where that would cost it `needed` tokens, one more than a similar set can lack.
         """
-        if level < 0:
+        if level < 0 or not tokens[needed - 1] >> _CLASS_SHIFT:
             return tokens[:needed]
         first, size = arrays.runs(tokens >> _CLASS_SHIFT - level)
         k = (tokens[first] >> _CLASS_SHIFT).astype(np.int64) + 1
