@@ -24,7 +24,7 @@ _SECTIONS = (
     np.dtype([("doc_id", "<i8"), ("n_tokens", "<i8")]),
     np.dtype([("states", "<u8", rans.LANES), ("words", "<u4"), ("crc32", "<u4")]),
 )
-_TOKENS_IN_STEP = 1 << 22
+_TOKENS_IN_STEP = 1 << 21
 
 
 def ids_crc32(ids: np.ndarray) -> int:

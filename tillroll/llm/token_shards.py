@@ -47,6 +47,7 @@ def write_token_shards(
         for number, batch in enumerate(arrays.by_size(batches, "text", shard_text_bytes)):
             encoder = encoder or TextEncoder(definition.value, end_id)
             lengths, ids = encoder.encode(utf8(batch["text"]))
+            pa.default_memory_pool().release_unused()
             name, out = files.new_file(folder, ".tokens")
             with out:
                 write_shard(out, values(batch, "doc_id"), lengths, ids, block_tokens)

@@ -2,8 +2,9 @@
 
 import re
 import string
-from collections.abc import Sequence
-from functools import lru_cache
+from array import array
+from collections.abc import Iterable, Sequence
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -16,7 +17,6 @@ from tillroll.llm.texts import TEXT_BATCH_BYTES, Words
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
 _PROBE = f" It's {_LETTERS},  1024 more\tof\r\nthem " + " ".join(f"end{c}" for c in string.punctuation)
-_CACHED_WORDS = 1 << 18
 
 
 class TextEncoder:
@@ -33,10 +33,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model, self._end_id = self._tokenizer.model, end_id
         self._spelling = str.maketrans({letter: self._prepared(letter) for letter in _LETTERS})
-        self._letter_ids = lru_cache(_CACHED_WORDS)(self._model_ids)
-        self._mark_ids = lru_cache(_CACHED_WORDS)(self._library_ids)
-        by_word = chain.from_iterable(map(self._word_ids, _PROBE.split()))
-        self.by_word = tuple(by_word) == self._library_ids(_PROBE)
+        self.by_word = self._word_ids(_PROBE.encode().split())[1] == self._library_ids(_PROBE)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """How many ids each of one or more texts has, and all ids end to end."""
@@ -53,9 +50,8 @@ class TextEncoder:
     def _by_word(self, parts: list[Sequence[bytes]]) -> list[tuple[np.ndarray, np.ndarray]]:
         counts, spelled = zip(*((words.counts, words.spelled()) for words in map(Words, parts)))
         coded = pa.concat_arrays(spelled).dictionary_encode()
-        known = (word.decode(errors="replace") for word in coded.dictionary.to_numpy(False))
-        known = pa.array(map(self._word_ids, known), pa.large_list(pa.uint32()))
-        word_ids, word_starts = known.flatten().to_numpy(), known.offsets.to_numpy()
+        del spelled
+        word_starts, word_ids = map(np.asarray, self._word_ids(coded.dictionary.to_numpy(False)))
         word_sizes, encoded = np.diff(word_starts), []
         part_ends = np.cumsum([own.sum() for own in counts])
         for own, words in zip(counts, np.split(coded.indices.to_numpy(), part_ends)):
@@ -65,18 +61,25 @@ class TextEncoder:
             encoded.append((np.diff(bounds) + 1, np.insert(ids, bounds[1:], self._end_id)))
         return encoded
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            return self._library_ids(word)
-        letters, marks = plain.groups()
-        return self._letter_ids(letters.translate(self._spelling)) + self._mark_ids(marks)
+    def _word_ids(self, words: Iterable[bytes]) -> tuple[array, array]:
+        """The offsets of the words' ids, and those ids end to end."""
+        model_ids, mark_ids = cache(self._model_ids), cache(self._library_ids)
+        offsets, ids = array("q", [0]), array("I")
+        for word in words:
+            word = word.decode(errors="replace")
+            if plain := _PLAIN_WORD.fullmatch(word):
+                ids += model_ids(plain[1].translate(self._spelling))
+                ids += mark_ids(plain[2])
+            else:
+                ids += self._library_ids(word)
+            offsets.append(len(ids))
+        return offsets, ids
 
-    def _library_ids(self, text: str) -> tuple[int, ...]:
-        return tuple(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _library_ids(self, text: str) -> array:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _model_ids(self, piece: str) -> tuple[int, ...]:
-        return tuple([token.id for token in self._model.tokenize(piece)])
+    def _model_ids(self, piece: str) -> array:
+        return array("I", [token.id for token in self._model.tokenize(piece)])
 
     def _prepared(self, text: str) -> str:
         """The text as the tokenizer hands it to its model."""
