@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.jobs import drift, tables
 from tillroll.jobs.churn import QUALITY_TARGETS, quality_figures
 from tillroll.jobs.metrics import record_metrics
+from tillroll.operators.churn.boosting import BoostingSettings
 from tillroll.operators.churn.model import ChurnModel
 from tillroll.operators.churn.splits import with_split_and_folds
-from tillroll.operators.churn.trees import BoostingSettings
 from tillroll.session import materialize
 from tillroll.settings import SEED
 from tillroll.sources.warehouse import Warehouse

@@ -144,7 +144,7 @@ DEMAND_SEQUENCE_MODEL = Table(
 
 _BOOSTING = {
     **_all("int", "trees", "max_depth"),
-    **_all("double", "learning_rate", "row_share", "column_share", "l1_penalty", "l2_penalty"),
+    **_all("double", "learning_rate", "row_share", "column_share"),
 }
 CHURN_FEATURES = Table(
     "churn_features",
@@ -162,6 +162,8 @@ CHURN_TRIALS = Table(
     {
         "trial_no": "int",
         **_BOOSTING,
+        # Always null, as MLlib's trees have no leaf penalties.
+        **_all("double", "l1_penalty", "l2_penalty"),
         "fold_aucs": "array<double>",
         "mean_auc": "double",
         "is_best": "boolean",
@@ -171,11 +173,10 @@ CHURN_MODEL = Table(
     "churn_model",
     {
         "features": "array<string>",
-        "bin_edges": "array<array<double>>",
         **_BOOSTING,
         "seed": "bigint",
         "base_log_odds": "double",
-        "forest": "array<struct<feature:array<int>,bin:array<int>,"
+        "forest": "array<struct<feature:array<int>,threshold:array<double>,"
         "value:array<double>,weight:array<double>>>",
     },
 )

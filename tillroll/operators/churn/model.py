@@ -9,12 +9,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import quotient
-from tillroll.operators.churn.boosting import Fit, boost
+from tillroll.operators.churn.boosting import BoostingSettings, boost, training_rows, trees_of
 from tillroll.operators.churn.features import FEATURES
-from tillroll.operators.churn.trees import BINS, NODE, BoostingSettings, tree_sum
-from tillroll.operators.drift import numeric_features, value_counts
-from tillroll.operators.ranking import with_running_totals
+from tillroll.operators.churn.trees import NODE, tree_sum
+from tillroll.operators.drift import numeric_features
 from tillroll.sources.table import SchemaError
 
 # Upper bound of each risk band. A probability of exactly 0 lies in none.
@@ -33,65 +31,20 @@ def predicted_class(probability: Column) -> Column:
     return (probability >= DECISION_THRESHOLD).cast("int")
 
 
-def prior_log_odds(churners: int, customers: int) -> float:
-    """Log-odds of churn before any feature is known; infinite if there is only one class."""
-    if 0 < churners < customers:
-        return math.log(churners / (customers - churners))
-    return math.inf if churners else -math.inf
-
-
-@dataclass(frozen=True)
-class Binning:
-    """The features a model reads, and the upper edges of each one's bins. Nulls count as 0."""
-
-    features: list[str]
-    bin_edges: list[list[float]]
-
-    @classmethod
-    def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> "Binning":
-        """Cut each feature at its exact quantiles over all train rows."""
-        counts = value_counts(train.fillna(0, list(features)), features)
-        running, total = F.col("running_rows"), F.col("total_rows")
-        bins_before = quotient((running - F.col("rows")) * BINS, total)
-        edges = dict(
-            with_running_totals(counts, ["value"], ["rows"], ["feature"])
-            .where((quotient(running * BINS, total) > bins_before) & (running < total))
-            .groupBy("feature")
-            .agg(F.sort_array(F.collect_list("value")))
-            .collect()
-        )
-        return cls(list(features), [edges.get(name, []) for name in features])
-
-    def inputs(self, customers: DataFrame) -> Column:
-        """The features as one struct; raises `SchemaError` if `customers` lack any."""
-        missing = [name for name in self.features if name not in numeric_features(customers)]
-        if missing:
-            raise SchemaError(f"The model needs the numeric features {missing}")
-        values = (F.nanvl(F.col(name).cast("double"), F.lit(0.0)) for name in self.features)
-        return F.struct(*(F.zeroifnull(v).alias(name) for v, name in zip(values, self.features)))
-
-    def bins(self, inputs: pd.DataFrame) -> np.ndarray:
-        """Bin numbers, one row per customer, of a batch of `inputs`."""
-        edges = zip(self.features, self.bin_edges)
-        return np.column_stack([np.searchsorted(own, inputs[name]) for name, own in edges]).astype(
-            np.uint8
-        )
-
-    def with_bins(self, customers: DataFrame) -> DataFrame:
-        """Add each customer's bin numbers as the array `bins`."""
-
-        @F.pandas_udf("array<tinyint>")
-        def bins(inputs: pd.DataFrame) -> pd.Series:
-            return pd.Series(list(self.bins(inputs).astype(np.int8)))
-
-        return customers.withColumn("bins", bins(self.inputs(customers)))
+def model_inputs(customers: DataFrame, features: Sequence[str]) -> Column:
+    """The features as one array, nulls as 0; raises `SchemaError` if `customers` lack any."""
+    missing = [name for name in features if name not in numeric_features(customers)]
+    if missing:
+        raise SchemaError(f"The model needs the numeric features {missing}")
+    values = (F.nanvl(F.col(name).cast("double"), F.lit(0.0)) for name in features)
+    return F.array(*map(F.zeroifnull, values))
 
 
 @dataclass(frozen=True)
 class ChurnModel:
     """Boosted trees. Their size depends on the settings alone, never on the number of customers."""
 
-    binning: Binning
+    features: list[str]
     settings: BoostingSettings
     base_log_odds: float
     trees: np.ndarray
@@ -104,29 +57,29 @@ class ChurnModel:
         features: Sequence[str] = FEATURES,
     ) -> "ChurnModel":
         """Learn `churned` from all rows of `train`. With one class, that class is predicted."""
-        binning = Binning.fit(train, features)
-        base = prior_log_odds(*train.agg(F.count_if(F.col("churned") == 1), F.count("*")).first())
-        if math.isinf(base):
-            return cls(binning, settings, base, np.zeros((0, 2**settings.max_depth), NODE))
-        rows = binning.with_bins(train.withColumn("fold", F.lit(0)))
-        return cls(binning, settings, base, boost(rows, [Fit(settings, base)])[0])
+        churners, customers = train.agg(F.count_if(F.col("churned") == 1), F.count("*")).first()
+        if churners in (0, customers):
+            no_trees = np.zeros((0, 2**settings.max_depth), NODE)
+            return cls(list(features), settings, math.inf if churners else -math.inf, no_trees)
+        fitted = boost(training_rows(train, model_inputs(train, features), customers), settings)
+        return cls(list(features), settings, 0.0, trees_of(train.sparkSession, fitted))
 
     @property
     def knows_both_classes(self) -> bool:
         return math.isfinite(self.base_log_odds)
 
-    def log_odds(self, bins: np.ndarray) -> np.ndarray:
-        """The model's output for rows of bin numbers."""
-        return tree_sum(self.trees, bins, np.full(len(bins), self.base_log_odds))
+    def log_odds(self, inputs: np.ndarray) -> np.ndarray:
+        """The model's output for rows of feature values."""
+        return self.base_log_odds + tree_sum(self.trees, inputs)
 
     def score(self, customers: DataFrame) -> DataFrame:
         """Add each customer's `churn_probability` and `churn_risk_label`."""
 
         @F.pandas_udf("double")
-        def log_odds(inputs: pd.DataFrame) -> pd.Series:
-            return pd.Series(self.log_odds(self.binning.bins(inputs)))
+        def log_odds(inputs: pd.Series) -> pd.Series:
+            return pd.Series(self.log_odds(np.stack(inputs)))
 
-        probability = 1 / (1 + F.exp(-log_odds(self.binning.inputs(customers))))
+        probability = 1 / (1 + F.exp(-log_odds(model_inputs(customers, self.features))))
         scored = customers.withColumn("churn_probability", probability)
         return scored.withColumn("churn_risk_label", risk_band(F.col("churn_probability")))
 
@@ -134,7 +87,7 @@ class ChurnModel:
         """The model, its feature list and its settings as one row of plain values."""
         trees = [{name: tree[name].tolist() for name in NODE.names} for tree in self.trees]
         fitted = {"base_log_odds": self.base_log_odds, "forest": trees}
-        return asdict(self.binning) | asdict(self.settings) | fitted
+        return {"features": self.features} | asdict(self.settings) | fitted
 
     @classmethod
     def from_record(cls, record: Mapping) -> "ChurnModel":
@@ -144,5 +97,4 @@ class ChurnModel:
         for tree, stored in zip(trees, record["forest"]):
             for name in NODE.names:
                 tree[name] = stored[name]
-        binning = Binning(record["features"], record["bin_edges"])
-        return cls(binning, settings, record["base_log_odds"], trees)
+        return cls(record["features"], settings, record["base_log_odds"], trees)
