@@ -104,6 +104,14 @@ def test_the_exact_p_value_counts_all_interleavings(spark, a):
     assert result.p_value == round(share, 4)
 
 
+@pytest.mark.parametrize("rows", [10_000, 10_004])
+def test_the_exact_p_value_does_not_jump_with_the_size(spark, rows):
+    large = spark.range(rows).selectExpr(f"(id + 0.5) / {rows} AS x")
+    small = spark.range(3).selectExpr("0.75 + id / 100 AS x")
+    p_value = drift.ks_drift(large, small, ["x"], exact=True).first().p_value
+    assert p_value == pytest.approx(2 / 4**3, abs=0.001)
+
+
 @pytest.mark.parametrize("drifted, advised", [(3, False), (4, True)])
 def test_retraining_needs_more_than_three_in_ten(spark, drifted, advised):
     results = spark.range(10).selectExpr(f"id < {drifted} AS drifted")

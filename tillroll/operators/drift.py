@@ -4,7 +4,6 @@ Rows are first reduced to counts per feature and value. Every test then works on
 all features are tested in one pass and a dominant value costs no more than a rare one.
 """
 
-import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -27,7 +26,6 @@ FEW_VALUES = 5
 DISTANCE_THRESHOLD = 0.1
 SMALLEST_DEVIATION = 0.001
 
-MAX_EXACT_ROWS = 10_000
 LINE_FEATURES = ("quantity", "unit_price", "total_amount")
 
 
@@ -107,13 +105,11 @@ def _exact_p_value() -> Column:
     def tails(a: pd.Series, b: pd.Series, gap: pd.Series) -> pd.Series:
         return pd.Series(map(_exact_ks_tail, a, b, gap), dtype="float64")
 
-    return F.coalesce(tails("baseline_rows", "current_rows", "gap"), _limiting_p_value())
+    return tails("baseline_rows", "current_rows", "gap")
 
 
 def _exact_ks_tail(a: int, b: int, gap: float) -> float:
     """Chance that a random interleaving of a and b values opens a gap this wide (Hodges, 1958)."""
-    if max(a, b) > MAX_EXACT_ROWS:
-        return math.nan
     # The chance of having drawn `first`, `first + 1`, ... of the a values with no such gap so far.
     chance, first, limit = np.ones(1), 0, round(gap * a * b)
     for drawn in range(1, a + b + 1):
@@ -143,8 +139,8 @@ def ks_drift(
 ) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test of each feature; no row where a side has no values.
 
-    P-values come from the limiting distribution. With `exact`, sides of up to 10,000 rows get the
-    exact one instead.
+    P-values come from the limiting distribution. With `exact` they are exact at any size, which
+    takes a step per row for each feature and matters only where a side is small.
     """
     gaps = (
         _distributions(baseline, current, features)
