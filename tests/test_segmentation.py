@@ -3,11 +3,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import column, frame
+from tests.support import clean_table, column, frame, line
 from tillroll.jobs import segmentation
 from tillroll.operators import joins
-from tillroll.operators.segmentation import kmeans
 from tillroll.operators.components import smallest_connected
+from tillroll.operators.rfm import rfm_metrics
+from tillroll.operators.segmentation import kmeans
 from tillroll.operators.segmentation.density import dbscan, dbscan_summary
 from tillroll.operators.segmentation.points import AXES, principal_components, with_points
 from tillroll.operators.segmentation.profile import BUSINESS_LABELS, cluster_profile
@@ -80,7 +81,7 @@ def test_kmeans_recovers_planted_clusters(spark):
     assert np.array(fits[4]) == pytest.approx(np.array(planted), abs=0.06)
 
 
-def test_no_cluster_is_empty_when_points_crowd_one_cell(spark):
+def test_no_cluster_is_empty_when_points_nearly_coincide(spark):
     points = as_points(spark, [(0, 0, 0)] * 5 + [(1e-4, 0, 0), (2e-4, 0, 0), (3, 3, 3)])
     assigned = frame(kmeans.assign_clusters(points, kmeans.fit_clusters(points, 6)))
     assert sorted(assigned.cluster_id.value_counts()) == [1, 1, 1, 5]
@@ -114,6 +115,25 @@ def test_cluster_counts_report_true_inertia_and_silhouette(spark, customer_point
         assert row.silhouette == pytest.approx(exact, abs=0.002)
 
 
+def test_every_cluster_count_is_as_tight_as_independent_fits(spark, data_dir, customer_points):
+    found = frame(clusters.select_cluster_count(spark, data_dir), "k")
+    assert list(found.k) == list(range(2, 11)) and set(found.customers) == {len(customer_points)}
+    assert list(found.index[found.is_best]) == [found.silhouette.idxmax()]
+    for k, inertia in zip(found.k, found.inertia):
+        usual = np.median([plain_kmeans_inertia(customer_points, k, seed) for seed in range(5)])
+        assert 0 < inertia <= 1.05 * usual
+
+
+def test_customers_are_placed_in_the_saved_clusters(spark, warehouse):
+    known = [line(customer_id=n, quantity=1000 if n % 2 else 1) for n in range(4)]
+    fitted = segmentation.cluster_customers(warehouse, rfm_metrics(clean_table(spark, known)), k=2)
+    later = [*known, line(customer_id=0, quantity=900), line(customer_id=4, quantity=2)]
+    placed = segmentation.place_customers(warehouse, clean_table(spark, later), fitted)
+    small, large = column(fitted, "cluster_id", "customer_id")[:2]
+    assert column(placed, "cluster_id", "customer_id") == [large, large, small, large, small]
+    assert column(placed.where("is_new"), "customer_id") == [4]
+
+
 def test_silhouettes_with_outliers_copies_and_tiny_clusters(spark):
     random = np.random.default_rng(2)
     bulk = blobs(random, [(0, 0, 0), (1, 0, 0), (0, 3, 0)], 400, 0.5)
@@ -159,7 +179,10 @@ def test_density_clusters_equal_the_pairwise_definition(spark, monkeypatch, case
 
 def test_customers_density_clusters(spark, data_dir, customer_points):
     found = frame(clusters.dbscan_customer_clusters(spark, data_dir), "customer_id")
-    assert (list(found.dbscan_cluster), list(found.is_core)) == plain_dbscan(customer_points)
+    labels, core = plain_dbscan(customer_points)
+    assert (list(found.dbscan_cluster), list(found.is_core)) == (labels, core)
+    summary = clusters.dbscan_summary(spark, data_dir).first()
+    assert summary.asDict() == {"clusters": max(labels) + 1, "noise_points": labels.count(-1)}
 
 
 def test_long_chains_contract_to_their_components(spark, many_partitions):
