@@ -10,6 +10,7 @@ from tillroll.jobs.deliveries import cut_by_arrival, merge_delivery
 from tillroll.jobs.ingestion import store_cleaned
 from tillroll.operators.cleaning import clean_lines
 from tillroll.plans import customers_sql, forecasts_sql, lines_sql, streams, streams_sql
+from tillroll.settings import Settings
 from tillroll.sources.inputs import INVOICE_LINES, STOCK_COUNTS, stream_files
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import lines, stock_alerts
@@ -83,6 +84,36 @@ def test_a_refresh_catches_up_on_missed_deliveries_and_on_a_reload(spark, wareho
     assert column(refresh.daily_sales(warehouse), "y") == [9]
 
 
+def test_changed_settings_rebuild_the_whole_table(spark, warehouse):
+    merge_delivery(warehouse, raw_table(spark, [line(stock_code=c, quantity=10) for c in "AB"]))
+    assert column(refresh.reorder_points(warehouse), "reorder_point") == [70, 70]
+    assert refresh.customer_lapses(warehouse).isEmpty()
+    merge_delivery(warehouse, raw_table(spark, [line("2024-01-09", quantity=10)]))
+    assert column(refresh.rfm_scores(warehouse), "monetary") == [30]
+    changed = Settings(lead_time_days=14, churn_days=5, snapshot=datetime(2024, 1, 5))
+    assert column(refresh.reorder_points(warehouse, changed), "reorder_point") == [140, 140]
+    assert refresh.customer_lapses(warehouse, changed).count() == 1
+    assert refresh.rfm_scores(warehouse, changed).first()[1:4] == (3, 1, 20)
+
+
+def test_a_delivery_opens_no_other_month(spark, warehouse, tmp_path):
+    def deliver(*sales):
+        merge_delivery(warehouse, raw_table(spark, list(sales)))
+        kept = (refresh.customer_totals, refresh.reorder_points, refresh.customer_lapses)
+        return [table(warehouse).first() for table in kept]
+
+    deliver(line("2024-01-01", quantity=3))
+    deliver(line("2024-06-01", quantity=2, invoice_no="2"))
+    january = [*tmp_path.glob("**/month=1/*.parquet"), *tmp_path.glob("**/*=2024-01-01/*.parquet")]
+    assert len(january) == 2
+    for path in january:
+        # Deliberately corrupted for the test: opening this file would fail.
+        path.write_bytes(b"x" * path.stat().st_size)
+    totals, levels, lapse = deliver(line("2024-06-01", quantity=5))
+    assert (totals.frequency, totals.monetary, lapse.returned_at.month) == (2, 10, 6)
+    assert (levels.avg_daily_demand, levels.std_daily_demand) == (5, pytest.approx(8**0.5))
+
+
 def test_a_new_baseline_restates_every_week(spark, warehouse):
     merge_delivery(warehouse, raw_table(spark, [line()]))
     for price, gaps in [("1", [0, 0, 0]), ("2", [0, 1, 1])]:

@@ -38,6 +38,7 @@ def test_a_full_run_reports_each_stages_rows(finished):
     products = len(lines.groupby(["stock_code", "description"]))
     assert list(log.stage) == STAGES and set(log.status) == {"ok"}
     assert list(log.output_rows) == [len(lines), 300, 30, 300, products, 13]
+    assert log.inputs[3] == "cleaned_lines@1, rfm_scores@1"
 
 
 def test_segmentation_stores_consistent_tables(finished):

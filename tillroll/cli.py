@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 from tillroll.jobs import (
@@ -49,6 +49,7 @@ _OPTIONS = {
     "service_level": {"type": int, "choices": list(SERVICE_LEVELS)},
     "statuses": {"nargs": "+", "choices": STATUSES},
     **{field.name: {"type": field.type} for field in fields(Settings)},
+    "snapshot": {"type": datetime.fromisoformat, "help": "score RFM as of this moment"},
 }
 _SETTINGS = tuple(field.name for field in fields(Settings))
 
@@ -91,10 +92,11 @@ def _run(warehouse: Warehouse, path: str, file_format: str = "parquet", **settin
     return outcomes.where(outcomes["status"] == full_run.FAILED).isEmpty()
 
 
-@_command("ingestion", "input", "format")
-def _ingestion(warehouse: Warehouse, **source) -> None:
+@_command("ingestion", "input", "format", "snapshot")
+def _ingestion(warehouse: Warehouse, snapshot: datetime | None = None, **source) -> None:
     """Store the cleaned, RFM and daily sales tables."""
-    ingestion.run(warehouse, ingestion.read_raw_lines(warehouse.spark, **source))
+    raw = ingestion.read_raw_lines(warehouse.spark, **source)
+    ingestion.run(warehouse, raw, Settings(snapshot=snapshot))
 
 
 @_command("segmentation", "seed")
@@ -186,6 +188,14 @@ def _stream_stock(warehouse: Warehouse, path: str, interval: str | None = None)
     stock_alerts.start(warehouse, counts, levels, interval).awaitTermination()
 
 
+@_command("compact")
+def _compact(warehouse: Warehouse) -> None:
+    """Merge the folders that deliveries have added to the tables that only grow."""
+    for table in (tables.CUSTOMER_INVOICES, tables.DAILY_DEMAND, tables.CLEANED_LINES):
+        if len(warehouse.folders(table)) > 1:
+            warehouse.compact(table)
+
+
 @_command("set-line-baseline")
 def _set_line_baseline(warehouse: Warehouse) -> None:
     """Make the stored lines the baseline against which each week's lines are tested."""

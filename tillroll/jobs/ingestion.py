@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs import refresh, tables
 from tillroll.jobs.metrics import record_metrics
 from tillroll.operators.cleaning import clean_lines, cleaning_audit, normalize_types
+from tillroll.settings import Settings
 from tillroll.sources.csv_files import read_transactions
 from tillroll.sources.inputs import INVOICE_LINES
 from tillroll.sources.warehouse import Warehouse
@@ -22,10 +23,10 @@ def store_cleaned(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.replace(tables.CLEANED_LINES, clean_lines(INVOICE_LINES.validate(raw)))
 
 
-def run(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def run(warehouse: Warehouse, raw: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Replace all three tables, report the rows left by each rule, and return the clean lines."""
     cleaned = store_cleaned(warehouse, raw)
     record_metrics(warehouse, "ingestion", cleaning_audit(raw, cleaned).first().asDict())
-    refresh.rfm_scores(warehouse)
+    refresh.rfm_scores(warehouse, settings)
     refresh.daily_sales(warehouse)
     return cleaned

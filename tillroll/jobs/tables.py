@@ -1,6 +1,6 @@
 """Every table that the jobs store in a warehouse."""
 
-from tillroll.functions.numbers import MONEY
+from tillroll.functions.numbers import MONEY, WIDE_INTEGER
 from tillroll.operators.forecasting.additive import COEFFICIENTS, PREDICTIONS
 from tillroll.operators.inventory import PRODUCT
 from tillroll.operators.rfm import SCORES
@@ -40,6 +40,9 @@ CUSTOMER_TOTALS = Table(
     {**_CUSTOMER, "last_purchase": "timestamp_ntz", "frequency": "bigint", "monetary": MONEY},
     key=("customer_id",),
 )
+CUSTOMER_INVOICES = Table(
+    "customer_invoices", {**_CUSTOMER, "invoice_no": "string"}, sort_by=("invoice_no", "customer_id")
+)
 RFM_SCORES = Table(
     "rfm_scores",
     {
@@ -223,10 +226,10 @@ CHURN_OUTLOOK = Table(
     "churn_outlook", {**_CUSTOMER, **_all("bigint", "recency_days", "order_count"), **_CHURN_RISK}
 )
 
-PURCHASE_DAYS = Table(
-    "purchase_days",
-    {**_CUSTOMER, **_DAY, **_all("timestamp_ntz", "first_purchase", "last_purchase")},
-    key=("customer_id", "ds"),
+BUYING_SPELLS = Table(
+    "buying_spells",
+    {**_CUSTOMER, **_all("timestamp_ntz", "first_purchase", "last_purchase")},
+    key=("customer_id", "first_purchase"),
 )
 CUSTOMER_LAPSES = Table(
     "customer_lapses",
@@ -260,7 +263,22 @@ REORDER_EXPORT = as_csv(
         },
     )
 )
-DAILY_DEMAND = Table("daily_demand", {**_PRODUCT, **_DAY, "units": "bigint"}, key=(*PRODUCT, "ds"))
+DAILY_DEMAND = Table(
+    "daily_demand_by_month",
+    {**_PRODUCT, **_DAY, "units": "bigint", "month": "date"},
+    key=(*PRODUCT, "ds", "month"),
+    partition_by=("month",),
+    sort_by=PRODUCT,
+)
+DEMAND_SUMS = Table(
+    "demand_sums",
+    {
+        **_PRODUCT,
+        **_all("bigint", "max_daily_demand", "total_qty_sold", "days_with_sales"),
+        "squared_units": WIDE_INTEGER,
+    },
+    key=PRODUCT,
+)
 REORDER_POINTS = Table(
     "reorder_points",
     {
@@ -327,7 +345,7 @@ RUN_LOG = Table(
         **_all("string", "stage", "status"),
         "output_rows": "bigint",
         "seconds": "double",
-        **_all("string", "error", "request"),
+        **_all("string", "inputs", "error", "request"),
     },
 )
 
@@ -354,3 +372,8 @@ RESULTS = {
 def metrics_table(job: str) -> Table:
     """The table of the figures that a job reports, each with its target if it has one."""
     return Table(f"{job}_metrics", {"metric": "string", **_all("double", "value", "target")})
+
+
+def settings_table(table: Table) -> Table:
+    """The table that records the settings under which `table` was built."""
+    return Table(f"{table.name}_settings", {"settings": "string"})

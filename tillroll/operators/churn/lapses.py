@@ -20,16 +20,34 @@ def purchase_days(lines: DataFrame) -> DataFrame:
     )
 
 
+def buying_spells(stretches: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Merge each customer's purchase days, or earlier spells, wherever no lapse lies between."""
+    in_order = Window.partitionBy("customer_id").orderBy("first_purchase", "last_purchase")
+    reached = F.max("last_purchase").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    returns = F.col("first_purchase") > reached + day_interval(churn_days)
+    return (
+        stretches.withColumn("returns", returns)
+        .withColumn("spell", F.count_if("returns").over(in_order))
+        .groupBy("customer_id", "spell")
+        .agg(
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
+        .drop("spell")
+    )
+
+
 def find_lapses(
-    days: DataFrame, cutoff: datetime | None, churn_days: int = CHURN_DAYS
+    spells: DataFrame, cutoff: datetime | None, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """One row per purchase of `purchase_days` that the customer's next one follows too late.
+    """One row per buying spell, or purchase day, that the customer's next one follows too late.
 
     A final purchase at or before the churn `cutoff` starts a lapse that has no `returned_at` yet.
     """
     last, returned = F.col("last_purchase"), F.col("returned_at")
-    next_purchase = F.lead("first_purchase").over(Window.partitionBy("customer_id").orderBy("ds"))
-    candidates = days.select(
+    in_order = Window.partitionBy("customer_id").orderBy("first_purchase")
+    next_purchase = F.lead("first_purchase").over(in_order)
+    candidates = spells.select(
         "customer_id",
         last,
         (last + day_interval(churn_days)).alias("lapsed_at"),

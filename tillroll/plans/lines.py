@@ -56,7 +56,7 @@ def ingestion_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the six batch stages and return each one's status, row count and time."""
     outcomes = full_run.run(Warehouse.scratch(spark), input_path(data_dir, INVOICE_LINES))
-    return outcomes.drop("error")
+    return outcomes.drop("inputs", "error")
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -1,9 +1,11 @@
 """Business defaults, and the settings that a run can override."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 SEED = 42
 HORIZON_DAYS = 30
+BLEND_WEIGHT = 0.6
 CHURN_DAYS = 90
 LEAD_TIME_DAYS = 7
 SERVICE_Z = 1.65
@@ -19,7 +21,11 @@ TOP_FIFTH_PRECISION_TARGET = 0.75
 
 @dataclass(frozen=True)
 class Settings:
-    """What can be changed about a run of the batch jobs."""
+    """What can be changed about a run of the batch jobs.
+
+    `blend_weight` is the additive model's share of the blended forecast. RFM scores are those at
+    `snapshot`, from the lines before it; by default it is a day after the latest line.
+    """
 
     seed: int = SEED
     horizon_days: int = HORIZON_DAYS
@@ -27,9 +33,13 @@ class Settings:
     lead_time_days: int = LEAD_TIME_DAYS
     service_z: float = SERVICE_Z
     tuning_trials: int = TUNING_TRIALS
+    blend_weight: float = BLEND_WEIGHT
+    snapshot: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.horizon_days < 1 or self.churn_days < 1:
             raise ValueError("horizon_days and churn_days must be at least 1")
         if min(self.seed, self.lead_time_days, self.tuning_trials) < 0:
             raise ValueError("seed, lead_time_days and tuning_trials cannot be negative")
+        if not 0 <= self.blend_weight <= 1:
+            raise ValueError("blend_weight must lie between 0 and 1")

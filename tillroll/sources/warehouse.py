@@ -9,7 +9,7 @@ stays valid while the table moves on. Each table takes one writer at a time.
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.session import scratch_path
@@ -17,7 +17,7 @@ from tillroll.sources.table import Table
 
 FULL, CHANGE = "full", "change"
 
-# A keyed table is rewritten in full after this many upserts, which keeps its reads cheap.
+# A keyed table without partitions is rewritten after this many upserts, which keeps reads cheap.
 MAX_UPSERTS = 16
 
 
@@ -76,16 +76,19 @@ class Warehouse:
         """Whether any write of the table has finished."""
         return self.head(table) is not None
 
-    def read(self, table: Table, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was at `version`."""
+    def read(
+        self, table: Table, version: int | None = None, partitions: Column | str = "true"
+    ) -> DataFrame:
+        """The table as it is now or was at `version`; only `partitions` that match are opened."""
         commits = self._live(table, version)
         if not commits:
             raise MissingTable(table, self.root)
         if not table.key or len(commits) == 1:
-            return self._scan(table, commits).select(*table.columns)
-        base = self._scan(table, commits[:1])
+            return self._scan(table, commits).where(partitions).select(*table.columns)
+        base = self._scan(table, commits[:1]).where(partitions)
         changes = (
             self._scan(table, commits[1:])
+            .where(partitions)
             .groupBy(*table.key)
             .agg(F.max_by(F.struct(*table.columns, "withdrawn"), "commit").alias("latest"))
             .select("latest.*")
@@ -117,11 +120,12 @@ class Warehouse:
         """The records stored by `save_records`."""
         return self.read(table).toArrow().to_pylist()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, source_version: int = 0) -> None:
         """Add rows to a table that has no key, creating it if need be."""
         if table.key:
             raise ValueError(f"Table {table.name} has a key; use upsert")
-        self._write(table, table.conform(rows), CHANGE if self.exists(table) else FULL, 0)
+        kind = CHANGE if self.exists(table) else FULL
+        self._write(table, table.conform(rows), kind, source_version)
 
     def upsert(
         self,
@@ -141,7 +145,7 @@ class Warehouse:
         if withdrawn is not None:
             changes = changes.union(table.conform(withdrawn).withColumn("withdrawn", F.lit(True)))
         self._write(table, changes, CHANGE, source_version)
-        if len(earlier) >= MAX_UPSERTS:
+        if len(earlier) >= MAX_UPSERTS and not table.partition_by:
             self.compact(table)
 
     def compact(self, table: Table) -> None:
