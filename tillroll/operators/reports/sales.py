@@ -45,6 +45,13 @@ def _per_period(lines: DataFrame, periods: DataFrame) -> DataFrame:
     return under_each(lines, periods.select("period_id", "start_date", "end_date")).where(covered)
 
 
+def _per_day(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines summed per day and `columns`, so that few rows have to be tried under each period."""
+    return lines.groupBy("invoice_date", *columns).agg(
+        F.sum("total_amount").alias("total_amount"), F.count("*").alias("line_count")
+    )
+
+
 def _revenue() -> Column:
     return F.sum("total_amount").cast("double")
 
@@ -52,13 +59,13 @@ def _revenue() -> Column:
 def sales_kpis(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """Headline figures per period. The "order value" is revenue per line, not per invoice."""
     figures = (
-        _per_period(lines, periods)
+        _per_period(_per_day(lines, "invoice_no", "customer_id"), periods)
         .groupBy("period_id")
         .agg(
             _revenue().alias("total_revenue"),
             F.count_distinct("invoice_no").alias("total_orders"),
             F.count_distinct("customer_id").alias("customers"),
-            (_revenue() / F.count("*")).alias("avg_order_value"),
+            (_revenue() / F.sum("line_count")).alias("avg_order_value"),
             (_revenue() / F.count_distinct("invoice_date")).alias("avg_daily_revenue"),
         )
     )
@@ -69,7 +76,7 @@ def sales_kpis(lines: DataFrame, periods: DataFrame) -> DataFrame:
 def top_by_revenue(lines: DataFrame, periods: DataFrame, column: str, limit: int = 10) -> DataFrame:
     """Per period, the non-null values of `column` with most revenue, ties in text order."""
     totals = (
-        _per_period(lines.dropna(subset=[column]), periods)
+        _per_period(_per_day(lines.dropna(subset=[column]), column), periods)
         .groupBy("period_id", column)
         .agg(F.sum("total_amount").alias("revenue"))
     )
@@ -80,7 +87,7 @@ def top_by_revenue(lines: DataFrame, periods: DataFrame, column: str, limit: int
 def revenue_by_weekday(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """Revenue per period and day of the week, Monday first; null for a weekday without sales."""
     totals = (
-        _per_period(lines, periods)
+        _per_period(_per_day(lines, "day_of_week"), periods)
         .groupBy("period_id", "day_of_week")
         .agg(_revenue().alias("revenue"))
     )
