@@ -1,11 +1,15 @@
+from dataclasses import replace
+
 import pytest
 
 from tests.support import data_folder, local_session
+from tillroll.operators.churn import boosting, model, tuning
 from tillroll.sources.warehouse import Warehouse
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="which folder of TEST_DATA_DIR to test on")
+    parser.addoption("--all-trees", action="store_true", help="train whole models in the job tests")
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +34,17 @@ def many_partitions(spark):
     spark.conf.set(setting, "false")
     yield
     spark.conf.unset(setting)
+
+
+@pytest.fixture(scope="module")
+def short_training(request):
+    """Stop boosting after a few trees where the job around it is under test, as each costs jobs."""
+
+    def boost(rows, settings):
+        return boosting.boost(rows, replace(settings, trees=min(settings.trees, 4)))
+
+    with pytest.MonkeyPatch.context() as patch:
+        if not request.config.getoption("--all-trees"):
+            patch.setattr(model, "boost", boost)
+            patch.setattr(tuning, "boost", boost)
+        yield

@@ -13,6 +13,8 @@ from tillroll.sources.csv_files import as_csv
 from tillroll.sources.sample_data import sample_lines
 from tillroll.sources.warehouse import Warehouse
 
+pytestmark = pytest.mark.usefixtures("short_training")
+
 STAGES = ["ingestion", "segmentation", "forecast", "churn", "inventory", "drift"]
 PAGES = [
     dashboard.sales_page,

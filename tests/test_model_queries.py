@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.support import frame, line, pairwise_auc, random_lines, raw_table, run_sql
@@ -16,7 +17,11 @@ from tillroll.plans import (
     drift_sql,
     forecasts,
     forecasts_sql,
+    lines_sql,
 )
+from tillroll.plans.lines import run_all_stages
+
+pytestmark = pytest.mark.usefixtures("short_training")
 
 REGULARS, LEAVERS = range(100, 250), range(250, 400)
 
@@ -32,9 +37,91 @@ def shop(spark, tmp_path_factory):
             lines.append(line(when, invoice_no=str(day), customer_id=customer, quantity=quantity))
     folder = tmp_path_factory.mktemp("shop")
     raw_table(spark, lines).write.parquet(str(folder / "invoice_lines.parquet"))
+    returns = [line("2025-03-01", customer_id=customer, quantity=90) for customer in REGULARS]
+    feed = raw_table(spark, [*returns, line("2025-06-01", customer_id=LEAVERS.start)])
+    feed.write.parquet(str(folder / "invoice_feed.parquet"))
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def scores(spark, shop):
+    return frame(churn.train_churn_model(spark, shop), "churn_probability", "customer_id")
+
+
+def test_calibration_groups_the_test_customers(spark, shop, scores):
+    found = frame(churn.churn_calibration(spark, shop)).set_index(["group_kind", "group_no"])
+    test = scores[scores.is_test]
+    numbers = {
+        "decile": -(-10 * np.arange(1, len(test) + 1) // len(test)),
+        "band": np.searchsorted([0, 0.3, 0.6], test.churn_probability),
+    }
+    assert len(found) == 13 and found.customers.sum() == 2 * len(test)
+    for kind, groups in numbers.items():
+        for number, own in test.groupby(groups):
+            p, rate = own.churn_probability, own.churned.mean()
+            expected = [len(own), own.churned.sum(), p.min(), p.mean(), p.max(), rate]
+            assert list(found.loc[kind, number]) == pytest.approx([*expected, rate - p.mean()])
+
+
+def test_all_widgets_of_the_churn_report_show_the_trained_scores(spark, shop, scores):
+    report, p = frame(churn.churn_report_job(spark, shop), "item_no"), scores.churn_probability
+    widgets = dict(list(report.groupby("widget")))
+    bands = np.bincount(np.searchsorted([0.3, 0.6], p), minlength=3)
+    riskiest = scores.sort_values(["churn_probability", "customer_id"], ascending=[False, True])
+    assert list(widgets["band"].customers) == list(bands)
+    assert list(widgets["histogram"].customers) == list(np.histogram(p, 40)[0])
+    thresholds = widgets["threshold"]
+    assert list(thresholds.customers) == [(p >= n / 100).sum() for n in thresholds.item_no]
+    assert list(widgets["top"].customer_id) == list(riskiest.customer_id[:20])
+    assert set(report.scored_customers) == {len(scores)}
+    assert set(report.churned_customers) == {scores.churned.sum()}
+
+
+def test_the_outlook_is_held_against_who_came_back(spark, shop):
+    found = frame(churn.churn_outcome_monitor(spark, shop), "customer_id")
+    assert list(found.customer_id[found.churned == 0]) == list(REGULARS)
+    assert (found.returned_at.isna() == (found.churned == 1)).all()
+    assert found.auc[0] == pytest.approx(pairwise_auc(found.churned, found.churn_probability))
+
+
+def test_a_feed_that_shifts_the_features_renews_the_model(spark, shop):
+    found = frame(churn.retrain_on_drift(spark, shop))
+    assert found.customer_id.is_unique and found.retrained.all() and found.drifted_features[0] > 3
+    assert found.churn_probability.between(0, 1).all()
+
+
+def test_importance_ranks_all_features(spark, shop):
+    ranked = frame(churn.churn_feature_importance(spark, shop), "importance_rank")
+    assert list(ranked.importance_rank) == list(range(1, 14))
+    assert ranked.mean_abs_contribution.is_monotonic_decreasing
+    assert ranked.feature[0] in {"avg_qty", "std_qty", "avg_order_value"}
+
+
+def test_the_tuned_model_ranks_at_least_as_well_as_recency(spark, shop):
+    features = run_sql(shop, churn_sql.CHURN_FEATURES).to_pandas()
+    found = frame(churn.churn_job(spark, shop)).merge(features)
+    test = found[found.is_test]
+    assert len(found) == len(features)
+    by_recency = pairwise_auc(test.churned, test.recency_days)
+    assert pairwise_auc(test.churned, test.churn_probability) >= max(by_recency, 0.9)
+
+
+def test_every_customer_is_segmented_and_every_cluster_named(spark, shop):
+    found = frame(clusters.segmentation_job(spark, shop))
+    scored = run_sql(shop, customers_sql.RFM_SCORES).to_pandas()
+    assert len(found.merge(scored)) == len(found) == len(scored)
+    means = found.groupby(["kmeans_cluster", "business_segment"]).rfm_score.mean()
+    assert len(means) == found.kmeans_cluster.nunique() > 1 and means.idxmax()[1] == "Champions"
+
+
+def test_all_stages_run_and_count_their_rows(spark, shop):
+    found = frame(run_all_stages(spark, shop), "stage_no")
+    statements = (lines_sql.HISTORY, customers_sql.RFM_SCORES, churn_sql.CHURN_FEATURES)
+    sold, buyers, labelled = (run_sql(shop, sql).num_rows for sql in statements)
+    assert list(found) == ["stage_no", "stage", "status", "output_rows", "seconds"]
+    assert list(found.output_rows) == [sold, buyers, 30, labelled, 6, 13]
+
+
 def test_the_search_marks_its_best_trial(spark, shop):
     trials = frame(churn.tune_churn_model(spark, shop), "trial_no")
     assert list(trials.trial_no) == list(range(1, 21))

@@ -43,6 +43,7 @@ STATEMENTS = {
     customers.top_customers: customers_sql.TOP_CUSTOMERS,
     customers.monthly_rfm_snapshots: customers_sql.MONTHLY_SEGMENTS,
     customers.segment_migration: customers_sql.SEGMENT_MOVES,
+    customers.rfm_as_of_date: customers_sql.RFM_SCORES_AT_PERIOD_ENDS,
     clusters.scaled_rfm_features: clusters_sql.SCALED_RFM,
     forecasts.daily_sales_features: forecasts_sql.DAILY_FEATURES,
     forecasts.product_daily_features: forecasts_sql.PRODUCT_DAILY_FEATURES,
@@ -61,6 +62,7 @@ STATEMENTS = {
     inventory.top_priority_products: inventory_sql.TOP_PRIORITY,
     inventory.inventory_what_if: inventory_sql.LEVELS_BY_SCENARIO,
     inventory.what_if_impact: inventory_sql.SCENARIO_IMPACT,
+    inventory.reorder_service_level: inventory_sql.SERVICE_LEVELS,
     streams.stream_clean_lines: lines_sql.FEED,
     streams.stream_daily_sales: streams_sql.FEED_DAILY_SALES,
     streams.stream_customer_rfm: streams_sql.CUSTOMER_METRICS,

@@ -22,7 +22,7 @@ from tillroll.jobs import (
     tables,
 )
 from tillroll.jobs.deliveries import merge_delivery
-from tillroll.operators.churn.features import features_then_and_now
+from tillroll.operators.churn.features import churn_cutoff, features_then_and_now
 from tillroll.operators.inventory import SERVICE_LEVELS, STATUSES
 from tillroll.session import build_session
 from tillroll.settings import CHURN_DAYS, SEED, Settings
@@ -105,12 +105,24 @@ def _segmentation(warehouse: Warehouse, **settings) -> None:
     segmentation.run(warehouse, Settings(**settings))
 
 
-@_command("forecast", "horizon_days")
+@_command("forecast", "horizon_days", "blend_weight")
 def _forecast(warehouse: Warehouse, **settings) -> None:
     """Forecast total daily revenue."""
     forecast.run(warehouse, Settings(**settings))
 
 
+@_command("backtest", "horizon_days", "blend_weight")
+def _backtest(warehouse: Warehouse, **settings) -> None:
+    """Measure the revenue forecasts' error at successive cutoffs."""
+    forecast.backtest(warehouse, Settings(**settings))
+
+
+@_command("tune-blend", "horizon_days")
+def _tune_blend(warehouse: Warehouse, **settings) -> None:
+    """Blend the stored forecasts with the weight that does best in the backtest."""
+    forecast.tune_blend_weight(warehouse, Settings(**settings)).orderBy("weight_pct").show()
+
+
 @_command("churn", "seed", "churn_days", "tuning_trials")
 def _churn(warehouse: Warehouse, **settings) -> None:
     """Tune, train, evaluate and explain the churn model, and score customers."""
@@ -139,22 +151,37 @@ def _forecast_by(warehouse: Warehouse, key: str, **settings) -> None:
     forecast.forecast_revenue_by(warehouse, cleaned, key, Settings(**settings).horizon_days)
 
 
-@_command("forecast-demand", "horizon_days")
+@_command("forecast-demand", "horizon_days", "blend_weight")
 def _forecast_demand(warehouse: Warehouse, **settings) -> None:
     """Forecast the units of every stock code."""
+    cleaned, chosen = warehouse.read(tables.CLEANED_LINES), Settings(**settings)
+    forecast.forecast_product_demand(warehouse, cleaned, chosen.horizon_days, chosen.blend_weight)
+
+
+@_command("plan-reorders", "input", "lead_time_days", "service_z")
+def _plan_reorders(warehouse: Warehouse, path: str, **settings) -> None:
+    """Plan reorders from the stored unit forecast and a table of stock counts."""
+    counts = warehouse.spark.read.schema(STOCK_COUNTS.ddl).parquet(path)
     cleaned = warehouse.read(tables.CLEANED_LINES)
-    forecast.forecast_product_demand(warehouse, cleaned, Settings(**settings).horizon_days)
+    inventory.plan_from_forecast(warehouse, cleaned, counts, Settings(**settings))
 
 
 @_command("churn-outlook", "seed", "churn_days")
 def _churn_outlook(warehouse: Warehouse, seed: int = SEED, churn_days: int = CHURN_DAYS) -> None:
     """Train the leak-free model, or renew it on drift, and score today's customers."""
-    then, now = features_then_and_now(warehouse.read(tables.CLEANED_LINES), churn_days)
+    cleaned = warehouse.read(tables.CLEANED_LINES)
+    then, now = features_then_and_now(cleaned, churn_days)
     if warehouse.exists(tables.LIVE_CHURN_MODEL):
         live_churn.retrain_on_drift(warehouse, then)
     else:
         live_churn.train(warehouse, then, seed)
-    live_churn.score_current_customers(warehouse, now)
+    live_churn.score_current_customers(warehouse, now, churn_cutoff(cleaned, churn_days=0))
+
+
+@_command("churn-outcomes", "churn_days")
+def _churn_outcomes(warehouse: Warehouse, churn_days: int = CHURN_DAYS) -> None:
+    """Hold the stored churn outlook against the lines delivered since."""
+    live_churn.monitor_outcomes(warehouse, warehouse.read(tables.CLEANED_LINES), churn_days)
 
 
 @_command("import-csv", "input")
@@ -230,6 +257,12 @@ def _customer_page(warehouse: Warehouse) -> bool:
     return _show(dashboard.customer_page(warehouse))
 
 
+@_command("churn-page")
+def _churn_page(warehouse: Warehouse) -> bool:
+    """Print the churn report on the leak-free model's scores."""
+    return _show(dashboard.churn_page(warehouse))
+
+
 @_command("forecast-page", "demand_change_pct", "horizon_days")
 def _forecast_page(warehouse: Warehouse, **controls) -> bool:
     """Print the forecast dashboard's tables."""

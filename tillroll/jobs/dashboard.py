@@ -98,6 +98,13 @@ def customer_page(warehouse: Warehouse) -> Page:
     )
 
 
+@_or_notice
+def churn_page(warehouse: Warehouse) -> Page:
+    """The risks under the stored scores of the leak-free model, all widgets in one table."""
+    scores = warehouse.read(tables.LIVE_CHURN_SCORES)
+    return Page({"report": lambda: customers.churn_report(scores)})
+
+
 def best_forecast(warehouse: Warehouse) -> tuple[str, DataFrame]:
     """Name and future days of the blended forecast if one is stored, else of the additive one."""
     if warehouse.exists(tables.ENSEMBLE_FORECAST):
@@ -108,12 +115,17 @@ def best_forecast(warehouse: Warehouse) -> tuple[str, DataFrame]:
 
 @_or_notice
 def forecast_page(
-    warehouse: Warehouse, demand_change_pct: int = 0, horizon_days: int = HORIZON_DAYS
+    warehouse: Warehouse,
+    demand_change_pct: int = 0,
+    horizon_days: int = HORIZON_DAYS,
+    scenarios: DataFrame | None = None,
 ) -> Page:
-    """The best stored forecast, as it is and with demand changed over a shorter horizon."""
+    """The best stored forecast, as it is and under the controls or else the saved `scenarios`."""
     daily = warehouse.read(tables.DAILY_SALES)
     source, future = best_forecast(warehouse)
     controls = {"demand_change_pct": demand_change_pct, "horizon_days": horizon_days}
+    if scenarios is None:
+        scenarios = WHAT_IF_SCENARIOS.from_records(warehouse.spark, [{"scenario_id": 0, **controls}])
 
     def headline() -> DataFrame:
         kpis = forecasts.forecast_kpis(daily, future)
@@ -125,8 +137,11 @@ def forecast_page(
         return forecasts.forecast_vs_actual(daily, modelled)
 
     def what_if() -> DataFrame:
-        scenario = WHAT_IF_SCENARIOS.from_records(warehouse.spark, [{"scenario_id": 0, **controls}])
-        return forecasts.forecast_what_if(daily, future, scenario)
+        return forecasts.forecast_what_if(daily, future, scenarios)
+
+    def report() -> DataFrame:
+        kpis = forecasts.forecast_kpis(daily, future)
+        return forecasts.scenario_report(against_actual(), what_if(), scenarios, kpis)
 
     return Page(
         {
@@ -134,6 +149,7 @@ def forecast_page(
             "forecast_vs_actual": against_actual,
             "what_if": what_if,
             "by_week": lambda: forecasts.forecast_by_week(what_if()),
+            "report": report,
             "monthly_seasonality": lambda: forecasts.monthly_seasonality(daily),
         }
     )

@@ -1,16 +1,21 @@
 """The churn model in use: trained without leaks, applied to today's customers, renewed on drift."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import timestamp_literal
 from tillroll.jobs import drift, tables
 from tillroll.jobs.churn import QUALITY_TARGETS, quality_figures
 from tillroll.jobs.metrics import record_metrics
 from tillroll.operators.churn.boosting import BoostingSettings
+from tillroll.operators.churn.evaluation import ranking_metrics
+from tillroll.operators.churn.lapses import with_outcomes
 from tillroll.operators.churn.model import ChurnModel
 from tillroll.operators.churn.splits import with_split_and_folds
 from tillroll.session import materialize
-from tillroll.settings import SEED
+from tillroll.settings import AUC_TARGET, CHURN_DAYS, SEED, TOP_FIFTH_PRECISION_TARGET
 from tillroll.sources.warehouse import Warehouse
 
 
@@ -20,21 +25,38 @@ def load_model(warehouse: Warehouse) -> ChurnModel:
 
 
 def train(warehouse: Warehouse, features: DataFrame, seed: int = SEED) -> DataFrame:
-    """Fit and save the model on leak-free `features`, and return them with split and scores."""
+    """Save a model of leak-free `features` and its scores; return the scores with the split."""
     baseline = warehouse.replace(tables.LIVE_CHURN_BASELINE, features)
     customers = materialize(with_split_and_folds(baseline, seed))
     model = ChurnModel.fit(customers.where("NOT is_test"), BoostingSettings(seed=seed))
     trained_on = warehouse.version(tables.LIVE_CHURN_BASELINE)
     warehouse.save_records(tables.LIVE_CHURN_MODEL, [model.to_record()], trained_on)
     scores = materialize(model.score(customers))
+    warehouse.replace(tables.LIVE_CHURN_SCORES, scores)
     figures = quality_figures(model, scores.where("is_test"))
     record_metrics(warehouse, "live_churn", figures, QUALITY_TARGETS)
     return scores
 
 
-def score_current_customers(warehouse: Warehouse, features: DataFrame) -> DataFrame:
-    """Store each customer's chance of churning, from the saved model and today's `features`."""
-    return warehouse.replace(tables.CHURN_OUTLOOK, load_model(warehouse).score(features))
+def score_current_customers(
+    warehouse: Warehouse, features: DataFrame, as_of: datetime | None
+) -> DataFrame:
+    """Store each customer's chance of churning, from the saved model and `features` `as_of` then."""
+    scores = load_model(warehouse).score(features).withColumn("scored_at", timestamp_literal(as_of))
+    return warehouse.replace(tables.CHURN_OUTLOOK, scores)
+
+
+def monitor_outcomes(
+    warehouse: Warehouse, lines: DataFrame, churn_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Hold the stored outlook against later clean `lines`. Quality is null until all is decided."""
+    outcomes = materialize(with_outcomes(warehouse.read(tables.CHURN_OUTLOOK), lines, churn_days))
+    targets = {"auc": AUC_TARGET, "precision_at_20": TOP_FIFTH_PRECISION_TARGET}
+    figures = dict.fromkeys(targets)
+    if outcomes.where(F.col("churned").isNull()).isEmpty():
+        figures = ranking_metrics(outcomes).select(*targets).first().asDict()
+    record_metrics(warehouse, "churn_outcomes", figures, targets)
+    return outcomes.withColumns({name: F.lit(x).cast("double") for name, x in figures.items()})
 
 
 def retrain_on_drift(
@@ -50,10 +72,10 @@ def retrain_on_drift(
     current = materialize(features)
     verdict = drift.check(warehouse, tables.LIVE_DRIFT_RESULTS, baseline, current, alert)
     if verdict.retrain_advised:
-        scores = train(warehouse, current, model.settings.seed)
+        train(warehouse, current, model.settings.seed)
     else:
-        scores = model.score(current)
-    return warehouse.replace(tables.LIVE_CHURN_SCORES, scores).withColumns(
+        warehouse.replace(tables.LIVE_CHURN_SCORES, model.score(current))
+    return warehouse.read(tables.LIVE_CHURN_SCORES).withColumns(
         {
             "drifted_features": F.lit(verdict.drifted_features).cast("bigint"),
             "retrained": F.lit(verdict.retrain_advised),

@@ -1,6 +1,7 @@
 """Every table that the jobs store in a warehouse."""
 
 from tillroll.functions.numbers import MONEY, WIDE_INTEGER
+from tillroll.operators.forecasting.accuracy import MAPES
 from tillroll.operators.forecasting.additive import COEFFICIENTS, PREDICTIONS
 from tillroll.operators.inventory import PRODUCT
 from tillroll.operators.rfm import SCORES
@@ -127,6 +128,14 @@ ENSEMBLE_FORECAST = Table(
         **_all("double", "yhat", "yhat_lower", "yhat_upper", "yhat_sequence", "yhat_ensemble"),
     },
 )
+SCENARIO_FORECAST = Table(
+    "scenario_forecast",
+    {"scenario_id": "bigint", "date_text": "string", "forecast_revenue": "double"},
+)
+FORECAST_BACKTEST = Table(
+    "forecast_backtest",
+    {"cutoff": "date", **_DAY, "fit_days": "bigint", **_all("double", "y", *MAPES.values(), *MAPES)},
+)
 DEMAND_FORECAST = Table(
     "demand_forecast",
     {
@@ -223,7 +232,13 @@ LIVE_CHURN_MODEL = Table("live_churn_model", CHURN_MODEL.columns)
 LIVE_CHURN_BASELINE = Table("live_churn_baseline", CHURN_FEATURES.columns)
 LIVE_CHURN_SCORES = Table("live_churn_scores", {**_CUSTOMER, **_CHURN_RISK, "churned": "int"})
 CHURN_OUTLOOK = Table(
-    "churn_outlook", {**_CUSTOMER, **_all("bigint", "recency_days", "order_count"), **_CHURN_RISK}
+    "churn_outlook",
+    {
+        **_CUSTOMER,
+        "scored_at": "timestamp_ntz",
+        **_all("bigint", "recency_days", "order_count"),
+        **_CHURN_RISK,
+    },
 )
 
 BUYING_SPELLS = Table(
@@ -252,6 +267,15 @@ INVENTORY_RECOMMENDATIONS = Table(
     },
     sort_by=("priority_score", *PRODUCT),
 )
+FORECAST_REORDER_PLAN = Table(
+    "forecast_reorder_plan",
+    {
+        "stock_code": "string",
+        **_all("double", "lead_time_demand", "avg_daily_forecast"),
+        **_all("bigint", "safety_stock", "reorder_point", "eoq", "current_stock"),
+        **_all("string", "stock_source", "stock_status"),
+    },
+)
 REORDER_EXPORT = as_csv(
     Table(
         "reorder_list",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_interval, timestamp_literal
+from tillroll.operators.joins import attach
 from tillroll.settings import CHURN_DAYS
 
 
@@ -56,3 +57,22 @@ def find_lapses(
     return candidates.where(
         F.coalesce(returned > F.col("lapsed_at"), last <= timestamp_literal(cutoff))
     )
+
+
+def with_outcomes(scores: DataFrame, lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
+    """Add to scores of one `scored_at` when each customer `returned_at`, and whether it `churned`.
+
+    That stays null for an absent customer until the clean `lines` reach `churn_days` further.
+    """
+    scored, sold = F.col("scored_at"), F.col("invoice_ts")
+    deadline = scored + day_interval(churn_days)
+    returns = (
+        attach(lines, scores.agg(F.max(scored).alias("scored_at")))
+        .where((sold > scored) & (sold <= deadline))
+        .groupBy("customer_id")
+        .agg(F.min(sold).alias("returned_at"))
+    )
+    watched = attach(scores, lines.agg(F.max(sold).alias("_latest")))
+    churned = F.when(F.col("returned_at").isNotNull(), 0).when(F.col("_latest") >= deadline, 1)
+    outcomes = watched.join(returns, "customer_id", "left")
+    return outcomes.select(*scores.columns, "returned_at", churned.alias("churned"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import whole_days
+from tillroll.functions.dates import day_interval, whole_days
 from tillroll.operators.churn.features import churn_cutoff, customer_activity, with_scores_of
-from tillroll.operators.joins import attach
-from tillroll.operators.rfm import with_scores
+from tillroll.operators.joins import attach, under_each
+from tillroll.operators.rfm import METRICS, customer_totals, with_scores
 from tillroll.session import materialize
 from tillroll.settings import CHURN_DAYS
 
@@ -63,6 +63,31 @@ def monthly_segments(lines: DataFrame) -> DataFrame:
     )
 
 
+def scores_at_period_ends(lines: DataFrame, periods: DataFrame) -> DataFrame:
+    """RFM scores as they stood when each period's `end_date` was over, from earlier lines alone.
+
+    An open end stands for a day after the latest line. Lines are first summed per invoice and day.
+    """
+    sold = F.col("invoice_ts")
+    invoices = materialize(
+        lines.groupBy("customer_id", "invoice_no", "invoice_date").agg(
+            F.max(sold).alias("invoice_ts"), F.sum("total_amount").alias("total_amount")
+        )
+    )
+    end = F.coalesce(F.col("end_date").cast("timestamp_ntz"), "_latest")
+    snapshots = attach(periods, invoices.agg(F.max(sold).alias("_latest"))).select(
+        "period_id", (end + day_interval(1)).alias("snapshot_ts")
+    )
+    earlier = under_each(invoices, snapshots).where(sold < F.col("snapshot_ts"))
+    metrics = (
+        customer_totals(earlier, by=snapshots.columns)
+        .withColumn("recency", whole_days(F.col("last_purchase"), F.col("snapshot_ts")))
+        .select("period_id", "customer_id", "snapshot_ts", *METRICS)
+    )
+    scored = with_scores(materialize(metrics), by=["period_id"])
+    return scored.withColumn("monetary", F.col("monetary").cast("double"))
+
+
 def segment_moves(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Customers, churners and later revenue per pair of segments at the churn cutoff and now.
 

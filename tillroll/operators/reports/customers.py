@@ -116,6 +116,28 @@ def top_churn_risks(scores: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
+def churn_report(scores: DataFrame) -> DataFrame:
+    """The bands, histogram, thresholds and top list as one table, keyed by `widget` and `item_no`."""
+    band_no = F.array_position(F.lit(list(RISK_BANDS)), F.col("churn_risk_label")).cast("int")
+    report = risk_distribution(scores).select(
+        F.lit("band").alias("widget"), band_no.alias("item_no"), "churn_risk_label", "customers"
+    )
+    widgets = {
+        "histogram": churn_probability_histogram(scores),
+        "threshold": at_risk_by_threshold(scores).withColumnRenamed("at_risk", "customers"),
+        "top": top_churn_risks(scores),
+    }
+    numbers = dict.fromkeys(["bin_no", "threshold_pct", "list_rank"], "item_no")
+    for name, rows in widgets.items():
+        items = rows.withColumnsRenamed(numbers).withColumn("widget", F.lit(name))
+        report = report.unionByName(items, allowMissingColumns=True)
+    totals = scores.agg(
+        F.count("*").alias("scored_customers"),
+        F.count_if(F.col("churned") == 1).alias("churned_customers"),
+    )
+    return attach(report, totals)
+
+
 def revenue_at_risk(customers: DataFrame, scores: DataFrame, segment: str = "segment") -> DataFrame:
     """Customer value, and the part of it expected to churn, per segment and risk band."""
     probability, monetary = F.col("churn_probability"), F.col("monetary").cast(MONEY)

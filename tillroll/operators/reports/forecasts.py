@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_name, week_label
+from tillroll.functions.dates import month_name, week_label, week_start
 from tillroll.functions.numbers import percentage, round_half_even
 from tillroll.operators.joins import attach, under_each
 
@@ -71,6 +71,27 @@ def forecast_vs_actual(daily: DataFrame, forecast: DataFrame) -> DataFrame:
     return modelled.unionByName(actual, allowMissingColumns=True)
 
 
+def scenario_report(
+    timeline: DataFrame, what_if: DataFrame, scenarios: DataFrame, kpis: DataFrame
+) -> DataFrame:
+    """Per scenario, the actual, fitted, forecast and weekly series, with the headlines on each row.
+
+    The arguments are `forecast_vs_actual`, `forecast_what_if`, its scenarios and `forecast_kpis`.
+    """
+    series = F.col("series_name")
+    factor = F.when(series == "fitted", 1 + F.col("demand_change_pct") / 100).otherwise(1.0)
+    settings = scenarios.select("scenario_id", "demand_change_pct")
+    past = under_each(timeline.where(series != "forecast"), settings).select(
+        "scenario_id", series, "ds", (F.col("revenue") * factor).alias("revenue"), *BOUNDS
+    )
+    days = what_if.select("scenario_id", F.lit("forecast"), "ds", "adjusted_forecast", *BOUNDS)
+    weeks = what_if.groupBy("scenario_id", week_start(F.col("ds")).alias("ds")).agg(
+        F.lit("week").alias("series_name"), F.sum("adjusted_forecast").alias("revenue")
+    )
+    headlines = kpis.agg(*(F.first(name).alias(name) for name in kpis.columns))
+    return attach(past.union(days).unionByName(weeks, allowMissingColumns=True), headlines)
+
+
 def monthly_seasonality(daily: DataFrame) -> DataFrame:
     """Mean revenue of a day with sales in each month of the year; null for a month never seen."""
     month = F.col("month")

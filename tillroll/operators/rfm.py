@@ -23,9 +23,9 @@ _EXACT_TYPES = {"recency": "bigint", "frequency": "bigint", "monetary": MONEY}
 _CUTS = (1, 2, 3, 4)
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
+def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per customer: the last purchase, the number of invoices and the exact amount spent."""
-    return lines.groupBy("customer_id").agg(
+    return lines.groupBy(*by, "customer_id").agg(
         F.max("invoice_ts").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum("total_amount").alias("monetary"),

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.jobs import churn, live_churn, refresh, tables
+from tillroll.jobs import churn, dashboard, live_churn, refresh, tables
 from tillroll.operators.churn import evaluation, explanation, features, tuning
 from tillroll.operators.churn.model import ChurnModel, predicted_class
 from tillroll.operators.churn.splits import with_split_and_folds
-from tillroll.plans.lines import history, history_and_feed, warehouse_with_history
+from tillroll.plans.lines import feed_lines, history, history_and_feed, warehouse_with_history
 from tillroll.session import materialize
 from tillroll.sources.warehouse import Warehouse
 
@@ -79,12 +79,35 @@ def churn_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.run(warehouse)
 
 
-def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Today's customers' chance of not buying in the next 90 days, from the reloaded model."""
+def churn_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the leak-free model's probabilities and bands come true for its test customers."""
+    return evaluation.calibration(train_churn_model(spark, data_dir).where("is_test"))
+
+
+def churn_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the leak-free model's scores, and return the dashboard's churn tables on them."""
     warehouse = Warehouse.scratch(spark)
-    then, now = features.features_then_and_now(history(spark, data_dir))
+    live_churn.train(warehouse, churn_features_at_cutoff(spark, data_dir))
+    return dashboard.churn_page(warehouse)["report"]
+
+
+def _warehouse_with_outlook(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse, lines = Warehouse.scratch(spark), history(spark, data_dir)
+    then, now = features.features_then_and_now(lines)
     live_churn.train(warehouse, then)
-    return live_churn.score_current_customers(warehouse, now)
+    live_churn.score_current_customers(warehouse, now, features.churn_cutoff(lines, churn_days=0))
+    return warehouse
+
+
+def score_current_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's customers' chance of not buying in the next 90 days, from the reloaded model."""
+    return _warehouse_with_outlook(spark, data_dir).read(tables.CHURN_OUTLOOK).drop("scored_at")
+
+
+def churn_outcome_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored outlook held against what the customers went on to buy in the feed."""
+    warehouse = _warehouse_with_outlook(spark, data_dir)
+    return live_churn.monitor_outcomes(warehouse, feed_lines(spark, data_dir)).drop("order_count")
 
 
 def retrain_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:

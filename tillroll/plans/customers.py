@@ -6,6 +6,7 @@ from tillroll.jobs import tables
 from tillroll.operators import customer_history, rfm
 from tillroll.operators.reports import customers
 from tillroll.plans.lines import history
+from tillroll.sources.inputs import REPORT_PERIODS, read_input
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,12 @@ def monthly_rfm_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_history.monthly_segments(history(spark, data_dir))
 
 
+def rfm_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's scores and segment as they stood at the end of each saved report period."""
+    periods = read_input(spark, data_dir, REPORT_PERIODS)
+    return customer_history.scores_at_period_ends(history(spark, data_dir), periods)
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between segments over the last 90 days, and how many churned."""
     return customer_history.segment_moves(history(spark, data_dir))

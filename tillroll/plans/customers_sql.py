@@ -108,3 +108,16 @@ LEFT JOIN (
 ) USING (customer_id)
 GROUP BY ALL
 """
+
+_PERIOD_METRICS = f"""
+SELECT period_id, customer_id, snapshot_ts, max(invoice_ts) AS last_purchase,
+       {days_between("max(invoice_ts)", "snapshot_ts")} AS recency,
+       count(DISTINCT invoice_no) AS frequency, sum(total_amount) AS monetary
+FROM ({HISTORY}) JOIN (
+    SELECT period_id, coalesce(end_date::TIMESTAMP, (SELECT max(invoice_ts) FROM ({HISTORY})))
+                      + INTERVAL 1 DAY AS snapshot_ts
+    FROM report_periods
+) ON invoice_ts < snapshot_ts
+GROUP BY period_id, customer_id, snapshot_ts
+"""
+RFM_SCORES_AT_PERIOD_ENDS = scored(_PERIOD_METRICS, "PARTITION BY period_id")

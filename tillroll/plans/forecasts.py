@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import forecast, tables
+from tillroll.jobs import dashboard, forecast, tables
 from tillroll.operators.forecasting import accuracy, additive, sequence
 from tillroll.operators.forecasting.histories import pack
 from tillroll.operators.forecasting.stationarity import stationarity_test
@@ -10,6 +10,7 @@ from tillroll.operators.reports import forecasts
 from tillroll.operators.timeseries import daily_sales, with_rolling_features
 from tillroll.plans.lines import history
 from tillroll.session import materialize
+from tillroll.sources.inputs import WHAT_IF_SCENARIOS, read_input
 from tillroll.sources.warehouse import Warehouse
 
 BY_PRODUCT = ["stock_code"]
@@ -41,11 +42,37 @@ def series_stationarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return stationarity_test(product_histories(spark, data_dir), BY_PRODUCT)
 
 
-def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily sales, forecast them 30 days ahead with both models, and return the blend."""
+def _warehouse_with_daily_sales(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
     warehouse.replace(tables.DAILY_SALES, daily_sales_features(spark, data_dir))
-    return forecast.run(warehouse)
+    return warehouse
+
+
+def forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store daily sales, forecast them 30 days ahead with both models, and return the blend."""
+    return forecast.run(_warehouse_with_daily_sales(spark, data_dir))
+
+
+def rolling_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of both models and their blend on unseen days, at every 30th day of the history."""
+    return forecast.backtest(_warehouse_with_daily_sales(spark, data_dir))
+
+
+def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven blend weights by their error in the backtest. The best one's forecast is stored."""
+    warehouse = _warehouse_with_daily_sales(spark, data_dir)
+    forecast.run(warehouse)
+    return forecast.tune_blend_weight(warehouse)
+
+
+def forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast dashboard on the fitted models, for each saved scenario, whose days are stored."""
+    warehouse = _warehouse_with_daily_sales(spark, data_dir)
+    forecast.run(warehouse)
+    scenarios = read_input(spark, data_dir, WHAT_IF_SCENARIOS)
+    page = dashboard.forecast_page(warehouse, scenarios=scenarios)
+    warehouse.replace(tables.SCENARIO_FORECAST, page["what_if"])
+    return page["report"]
 
 
 def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

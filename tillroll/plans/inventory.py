@@ -1,13 +1,14 @@
 """Inventory queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.jobs import dashboard
+from tillroll.jobs import dashboard, forecast
 from tillroll.jobs import inventory as inventory_jobs
 from tillroll.operators import inventory
 from tillroll.operators.inventory import PRODUCT
 from tillroll.operators.reports import stock
-from tillroll.plans.lines import history, warehouse_with_history
+from tillroll.plans.lines import feed_lines, history, warehouse_with_history
 from tillroll.sources.inputs import STOCK_COUNTS, WHAT_IF_SCENARIOS, read_input
 from tillroll.sources.warehouse import Warehouse
 
@@ -79,3 +80,18 @@ def what_if_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each saved scenario moves reorder points on average."""
     scenarios = read_input(spark, data_dir, WHAT_IF_SCENARIOS)
     return inventory.what_if_impact(reorder_levels(spark, data_dir), scenarios)
+
+
+def product_forecast_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock code's reorder plan from its own unit forecast and its counted stock."""
+    warehouse, lines = Warehouse.scratch(spark), history(spark, data_dir)
+    forecast.forecast_product_demand(warehouse, lines)
+    counts = read_input(spark, data_dir, STOCK_COUNTS)
+    return inventory_jobs.plan_from_forecast(warehouse, lines, counts)
+
+
+def reorder_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the history's reorder points covered 95% of the lead times in the feed."""
+    planned_on = history(spark, data_dir).agg(F.max("invoice_date")).first()[0]
+    levels = reorder_levels(spark, data_dir)
+    return inventory.service_levels(levels, feed_lines(spark, data_dir), planned_on)

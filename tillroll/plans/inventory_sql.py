@@ -1,6 +1,6 @@
 """The inventory queries in DuckDB SQL."""
 
-from tillroll.plans.lines_sql import HISTORY, exact_deviation, rounded
+from tillroll.plans.lines_sql import FEED, HISTORY, exact_deviation, rounded
 
 
 def units(value: str) -> str:
@@ -106,3 +106,24 @@ SELECT scenario_id, count(stock_code) AS products,
        avg(100 * (adj_reorder_point - reorder_point) / (reorder_point + 1e-8)) AS avg_change_pct
 FROM ({_what_if("what_if_scenarios")}) GROUP BY scenario_id
 """
+
+SERVICE_LEVELS = f"""
+WITH starts AS (
+    SELECT unnest(generate_series(
+        (SELECT max(invoice_date) + 1 FROM ({HISTORY})),
+        (SELECT max(invoice_date) - 6 FROM ({FEED})), INTERVAL 1 DAY))::DATE AS first_day
+), sold AS (
+    SELECT stock_code, description, first_day, sum(quantity)::BIGINT AS sold
+    FROM ({FEED}) JOIN starts ON invoice_date BETWEEN first_day AND first_day + 6 GROUP BY ALL
+), trial AS (
+    SELECT *, CASE WHEN first_day IS NOT NULL THEN coalesce(sold, 0) END AS demand
+    FROM ({RECOMMENDATIONS}) LEFT JOIN starts ON true
+    LEFT JOIN sold USING (stock_code, description, first_day)
+)
+SELECT stock_code, description, reorder_point, count(demand) AS windows,
+       count(*) FILTER (demand > reorder_point) AS short_windows,
+       avg(demand) AS avg_window_demand, max(demand) AS peak_window_demand,
+       100 * (windows - short_windows) / nullif(windows, 0) AS service_level_pct,
+       service_level_pct >= 95 AS meets_target
+FROM trial GROUP BY stock_code, description, reorder_point
+"""

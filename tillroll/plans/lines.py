@@ -22,6 +22,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(read_input(spark, data_dir, INVOICE_LINES))
 
 
+def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines of the feed."""
+    return cleaning.clean_lines(read_input(spark, data_dir, INVOICE_FEED))
+
+
 def history_and_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of the history and the feed together; a line in both counts once."""
     feed = read_input(spark, data_dir, INVOICE_FEED).select(*LINE_COLUMNS)
