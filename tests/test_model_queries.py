@@ -48,6 +48,13 @@ def scores(spark, shop):
     return frame(churn.train_churn_model(spark, shop), "churn_probability", "customer_id")
 
 
+def test_the_published_split_is_the_one_the_model_was_trained_under(spark, shop, scores):
+    split = frame(churn.churn_split_and_folds(spark, shop))
+    assert len(split.merge(scores)) == len(split) == len(scores)
+    for _, own in split.groupby("churned"):
+        assert own.is_test.sum() == round(len(own) / 5) and np.ptp(own.fold.value_counts()) <= 1
+
+
 def test_calibration_groups_the_test_customers(spark, shop, scores):
     found = frame(churn.churn_calibration(spark, shop)).set_index(["group_kind", "group_no"])
     test = scores[scores.is_test]
@@ -87,7 +94,13 @@ def test_the_outlook_is_held_against_who_came_back(spark, shop):
 def test_a_feed_that_shifts_the_features_renews_the_model(spark, shop):
     found = frame(churn.retrain_on_drift(spark, shop))
     assert found.customer_id.is_unique and found.retrained.all() and found.drifted_features[0] > 3
-    assert found.churn_probability.between(0, 1).all()
+    by_recency = f"""
+    SELECT customer_id, -epoch(max(invoice_ts)) AS recency FROM ({lines_sql.HISTORY_AND_FEED})
+    WHERE invoice_ts <= '2025-03-03' GROUP BY ALL
+    """
+    found = found.merge(run_sql(shop, by_recency).to_pandas())
+    ours, plain = (pairwise_auc(found.churned, found[c]) for c in ("churn_probability", "recency"))
+    assert ours >= plain - 0.02
 
 
 def test_importance_ranks_all_features(spark, shop):
@@ -127,7 +140,8 @@ def test_the_search_marks_its_best_trial(spark, shop):
     assert list(trials.trial_no) == list(range(1, 21))
     assert list(trials.mean_auc) == pytest.approx([aucs.mean() for aucs in trials.fold_aucs])
     assert list(trials.index[trials.is_best]) == [trials.mean_auc.idxmax()]
-    assert trials.mean_auc.max() > 0.9
+    features = run_sql(shop, churn_sql.CHURN_FEATURES_AT_CUTOFF).to_pandas()
+    assert trials.mean_auc.max() > max(pairwise_auc(features.churned, features.recency_days), 0.9)
 
 
 def test_test_customers_are_mostly_classed_right(spark, shop):

@@ -24,7 +24,7 @@ def drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drift_exact_p_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The drift job's tests with exact p-values wherever a side has at most 10,000 customers."""
+    """The drift job's tests with exact p-values in place of the limiting ones."""
     sides = drift.split_by_position(features.churn_features(history(spark, data_dir)))
     return drift.ks_drift(*sides, features.FEATURES, exact=True)
 
