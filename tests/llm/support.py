@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillroll.llm.tables import DOCUMENTS
+
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "anchor block cell cells check component_id content copies count digest end epoch findings hits "
-    "key kept leader n_words name origin owner payload quality quota role root runs score set size "
-    "spans start taken target task tie tile weight"
+    "anchor block cell cells check component_id content copies count digest end epoch findings "
+    "hits key kept leader n_words name origin owner payload quality quota role root runs score "
+    "set size spans start taken target task tie tile weight"
 ).split()
 ODD_TEXTS = [None, "", " \t\n", "one", "One two \U0001f600 ÄÖ\x00ü", "one"]
 
@@ -44,7 +46,7 @@ def corpus(spark: SparkSession, texts: list[str | None]) -> tuple[DataFrame, dic
 
 
 def no_documents(spark: SparkSession) -> DataFrame:
-    return table(spark, [], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    return table(spark, [], DOCUMENTS.ddl)
 
 
 def by_id(rows: DataFrame) -> dict:

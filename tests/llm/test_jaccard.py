@@ -32,7 +32,9 @@ def similar_texts() -> list[str]:
     "n, threshold_pct, count_links, block",
     [(4, 85, False, 1 << 18), (5, 80, True, 4096), (2, 60, False, 2048)],
 )
-def test_groups_equal_those_of_all_pairs(spark, many_partitions, n, threshold_pct, count_links, block):
+def test_groups_equal_those_of_all_pairs(
+    spark, many_partitions, n, threshold_pct, count_links, block
+):
     docs, texts = corpus(spark, similar_texts())
     found = by_id(near_duplicates(docs, n, threshold_pct, count_links, block_shingles=block))
     assert found.keys() == texts.keys()
@@ -56,7 +58,8 @@ def test_sets_at_the_threshold_share_a_signature_and_pass_the_screen(union, thre
     one, other = np.delete(tokens, differing[in_first]), np.delete(tokens, differing[~in_first])
     assert set(signer.sign(one)) & set(signer.sign(other))
     pair = sorted([one, other], key=len)
-    assert all(may_have_partner(list(map(len, pair)), list(map(parity_sketch, pair)), threshold_pct))
+    sketches = list(map(parity_sketch, pair))
+    assert all(may_have_partner(list(map(len, pair)), sketches, threshold_pct))
 
 
 def test_no_documents(spark):
@@ -66,4 +69,4 @@ def test_no_documents(spark):
 def test_stored_documents(spark, data_dir):
     expected = plain_jaccard(support.stored_texts(data_dir), 4, 85)
     found = queries.near_duplicate_groups(spark, data_dir).collect()
-    assert set(map(tuple, found)) == {(key, size, group) for key, (size, _, group) in expected.items()}
+    assert set(map(tuple, found)) == {(key, n, group) for key, (n, _, group) in expected.items()}

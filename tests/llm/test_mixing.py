@@ -38,7 +38,8 @@ def assert_meets_targets(found: dict, texts: dict, source_of: dict) -> None:
     targets = dict(zip(sources, plain_targets(weights, caps, sizes.total())))
     for key, row in found.items():
         source = source_of[key]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert abs(taken[source] - row["target"]) <= 0.5
 
 

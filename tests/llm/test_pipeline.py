@@ -17,7 +17,8 @@ def test_each_stage_catches_what_is_planted_for_it(spark, data_dir, tmp_path):
     clean, other = (" ".join(random.choices(words, k=400)) for _ in range(2))
     question = support.stored(data_dir, "benchmark")[0]["text"]
     # Made-up documents: a clean one, junk, an exact and a near copy, and a quoted question.
-    planted = [clean, other.upper().replace(" ", "!! "), clean, f"{clean} the", f"{other} {question}"]
+    junk = other.upper().replace(" ", "!! ")
+    planted = [clean, junk, clean, f"{clean} the", f"{other} {question}"]
     rows = [tuple(row.values()) for row in support.stored(data_dir, "documents")]
     rows += [(n - 20, text, None, None, None) for n, text in enumerate(planted + support.ODD_TEXTS)]
     docs = support.table(spark, [*rows, rows[0], (None, other, "en", "x", 1)], DOCUMENTS.ddl)

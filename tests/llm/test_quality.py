@@ -51,7 +51,8 @@ def test_held_out_accuracy(spark, data_dir):
     found = by_id(queries.quality_scores(spark, data_dir))
     assert found.keys() == support.stored_texts(data_dir).keys()
     assert all(0 <= row["score"] <= 1 for row in found.values())
-    held_out = [row for row in support.stored(data_dir, "labels") if found[row["doc_id"]]["held_out"]]
+    labelled = [row | found[row["doc_id"]] for row in support.stored(data_dir, "labels")]
+    held_out = [row for row in labelled if row["held_out"]]
     for label in (0, 1):
-        predicted = [found[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        predicted = [row["predicted"] for row in held_out if row["quality"] == label]
         assert np.mean(np.equal(predicted, label)) >= 0.9

@@ -19,7 +19,7 @@ from tillroll.llm.relative_lz import remove_repeated_words
 
 
 def repetitive_texts() -> list[str]:
-    """Copies, near copies, a passage in a third of the texts, periodic text and a very long text."""
+    """Copies, near copies, a passage in a third of the texts, periodic and very long text."""
     random = Random(1)
     passage, original = prose(random, 60), prose(random, 200)
     texts = [f"{prose(random, 30)} {passage}\n\t{prose(random, 30)}" for _ in range(40)]

@@ -51,7 +51,9 @@ def test_encoding_by_word_equals_the_library(word_encoders, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 3) | st.integers(0, 200_000), min_size=1), st.integers(1, 40), st.data())
+@given(
+    st.lists(st.integers(0, 3) | st.integers(0, 200_000), min_size=1), st.integers(1, 40), st.data()
+)
 def test_any_range_of_a_shard_decodes(symbols, repeats, data):
     ids = np.tile(symbols, repeats)
     start = data.draw(st.integers(0, len(ids) - 1))

@@ -128,7 +128,7 @@ class _Matcher:
         )
 
     def _search(self, words: Words) -> dict[int, _Hits]:
-        """A word that no item holds resets the automaton, so runs too short for a window skip it."""
+        """A word that no item holds resets the automaton, so short runs between such skip it."""
         numbers = pc.index_in(words.spelled(), self._vocabulary).fill_null(-1).to_numpy()
         text_of = arrays.owners(words.counts)
         starts, lengths = arrays.runs(text_of, numbers >= 0)

@@ -1,8 +1,8 @@
 """Near duplicates among embeddings, through a product-quantised inverted index.
 
 Every vector is coded into its nearest list, and queries that list and those whose border is near.
-Distances to the coded members come from table lookups. A member stays a candidate if the radius plus
-its own coding error allows a link, so coding loses none; the exact cosine then decides.
+Distances to the coded members come from table lookups. A member stays a candidate if the radius
+plus its own coding error allows a link, so coding loses none; the exact cosine then decides.
 
 Lists are cut into tiles of bounded size. A tile reports link counts and stars, never pairs.
 """
@@ -33,10 +33,10 @@ _LIST = ("space", "list_no")
 class IndexSettings:
     """The shape of the index.
 
-    It is fitted to a hash sample of at most `max_sample` vectors and `max_sample_values` components,
-    and has about the square root of the number of vectors as lists. A list is probed if its border
-    lies within `probe_deviations` standard deviations of how far a linked vector can differ in one
-    direction. From the square root of the dimension on, the search is exact.
+    It is fitted to a hash sample of at most `max_sample` vectors and `max_sample_values`
+    components, and has about the square root of the number of vectors as lists. A list is probed if
+    its border lies within `probe_deviations` standard deviations of how far a linked vector can
+    differ in one direction. From the square root of the dimension on, the search is exact.
     """
 
     subspaces: int = 16

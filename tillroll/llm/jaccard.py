@@ -6,8 +6,8 @@
    Members whose sketch rules out all others of their cell leave it before any text moves.
 3. A cell is verified in blocks of bounded size, which all hold its leader. Each block reports its
    connected groups as stars.
-4. In a cell of several blocks, members that are not yet connected to the leader are verified against
-   all others. A large group of near copies thus costs work in proportion to its size.
+4. In a cell of several blocks, members that are not yet connected to the leader are verified
+   against all others. A large group of near copies thus costs work in proportion to its size.
 5. The stars are merged into connected components.
 """
 
@@ -40,7 +40,9 @@ _SIGNATURES_PER_BATCH = 1 << 19
 _DOCUMENTS_PER_BLOCK = 128
 _LARGEST_SCREENED_CELL = 1024
 _MATRIX_CELLS = 1 << 22
-_VERIFIED_DDL = "cell bigint, doc_id bigint, root bigint, links bigint, settled boolean, text string"
+_VERIFIED_DDL = (
+    "cell bigint, doc_id bigint, root bigint, links bigint, settled boolean, text string"
+)
 
 
 @dataclass(frozen=True)
@@ -158,7 +160,8 @@ def _screen(cells: DataFrame, distinct_sets: DataFrame, join: _Join) -> DataFram
             yield rows.drop_columns("sketch").filter(stays)
 
     cell = F.explode("cells").alias("cell")
-    large = cells.select(cell).groupBy("cell").count().where(F.col("count") > _LARGEST_SCREENED_CELL)
+    sizes = cells.select(cell).groupBy("cell").count()
+    large = sizes.where(F.col("count") > _LARGEST_SCREENED_CELL)
     members = (
         cells.select("*", cell)
         .withColumn("cells", F.when(F.lit(join.count_links), F.col("cells")))
@@ -244,7 +247,8 @@ def _verify_cells(members: DataFrame, texts: DataFrame, join: _Join) -> DataFram
 def _block_pairs(members: DataFrame, join: _Join) -> DataFrame:
     """Deal members into blocks, unsettled ones first, and pair each unsettled block with all later.
 
-    In the tile of a block with itself `side` is 0; otherwise it is -1 for one block, 1 for the other.
+    In the tile of a block with itself `side` is 0; otherwise it is -1 for one block, 1 for the
+    other.
     """
     settled, weight = F.col("settled"), F.col("weight")
     counts = members.groupBy("cell").agg(
@@ -253,7 +257,8 @@ def _block_pairs(members: DataFrame, join: _Join) -> DataFrame:
     )
     block, other, draw = F.col("block"), F.col("other"), F.xxhash64("doc_id")
     total = F.col("open") + F.col("done")
-    own_block = F.when(settled, F.col("open") + F.pmod(draw, "done")).otherwise(F.pmod(draw, "open"))
+    late_block = F.col("open") + F.pmod(draw, "done")
+    own_block = F.when(settled, late_block).otherwise(F.pmod(draw, "open"))
     partners = F.sequence(F.lit(0), F.when(settled, F.col("open")).otherwise(total) - 1)
     return (
         members.join(materialize(counts.where(F.col("open") > 0)), "cell")
@@ -275,7 +280,7 @@ def _verify_tiles(rows: DataFrame, join: _Join) -> DataFrame:
 
 
 def _verify(tiles: pa.RecordBatch, join: _Join) -> pa.RecordBatch:
-    """Compare all sets within each tile. A `partial` tile counts no links and hands its texts on."""
+    """Compare all sets within each tile. A `partial` tile counts no links and passes on texts."""
     cell, doc_id, side, partial = (values(tiles, n) for n in ("cell", "doc_id", "side", "partial"))
     sets, copies = shingle_sets(tiles["text"], join.shingle_words), values(tiles, "copies")
     sizes = np.array(list(map(len, sets)))

@@ -50,7 +50,7 @@ def mix_sources(
     block_words: int = 2048,
     seed: int = 0,
 ) -> Mix:
-    """Plan a mix of `share` times the corpus' words, in which no word occurs over `max_epochs` times.
+    """Plan a mix of `share` times the corpus' words, each taken at most `max_epochs` times.
 
     `weights` gets the sources in order of code points, null last, and gives each its weight. Every
     source supplies its target rounded to whole words, so at most one of its documents is cut short.
@@ -95,8 +95,9 @@ def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.nd
 def schedule(spark: SparkSession, blocks: np.ndarray) -> DataFrame:
     """A `slot` for each `block` of each `source_no`, given how many blocks each source supplies.
 
-    The first 2^m van der Corput points, times 2^m, are the integers below 2^m in bit-reversed order.
-    So each source gets exactly its blocks; points beyond the last source leave their slot unused.
+    The first 2^m van der Corput points, times 2^m, are the integers below 2^m in bit-reversed
+    order. So each source gets exactly its blocks; points beyond the last source leave their slot
+    unused.
     """
     cumulative = arrays.offsets_of(blocks)
     bits = int(max(cumulative[-1] - 1, 0)).bit_length()

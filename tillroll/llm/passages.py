@@ -1,9 +1,9 @@
 """Brings together the passages of a corpus that can hold equal windows.
 
 Repeat finders work on text in memory, and a corpus has too many windows to shuffle one by one. So
-each window is assigned its anchor, the short run of units inside it with the lowest hash (Schleimer,
-Wilkerson and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows mostly share
-one, so they travel together as a passage.
+each window is assigned its anchor, the short run of units inside it with the lowest hash
+(Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal anchors, and neighbouring windows
+mostly share one, so they travel together as a passage.
 
 1. Anchors are counted. A passage whose anchor occurs once cannot repeat and stays where it is.
 2. The other passages are cut out and sorted by anchor, and the finder runs on whole groups.
@@ -34,7 +34,7 @@ _WINDOWS_PER_SEARCH = 1 << 14
 _WINDOWS_PER_SLICE = 1 << 15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
-# A routed row is a passage (with `text`), a window (with `check`) or a span that is already decided.
+# A routed row is a passage (with `text`), a window (with `check`) or a span already decided.
 _ROUTED_DDL = "key bigint, check bigint, doc_id bigint, start int, end int, text binary"
 
 

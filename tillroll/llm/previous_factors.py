@@ -2,8 +2,8 @@
 
 The longest previous factor of a position is the longest prefix of its suffix that also starts at a
 smaller position. In suffix order only two suffixes can give it: the nearest one above and the
-nearest one below that start earlier (Crochemore and Ilie, 2008). The suffix array is built in parts:
-`passages` sends all suffixes that can share a long prefix to the same part.
+nearest one below that start earlier (Crochemore and Ilie, 2008). The suffix array is built in
+parts: `passages` sends all suffixes that can share a long prefix to the same part.
 """
 
 from functools import partial

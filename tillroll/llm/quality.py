@@ -1,9 +1,9 @@
 """Quality scores from the nearest labelled documents in a latent semantic space.
 
-A text becomes a vector of weighted term frequencies. A truncated singular value decomposition of the
-labelled documents' vectors gives the latent space (Deerwester et al., 1990). Their latent vectors are
-broadcast, every document's cosine with each of them is computed block by block, and the nearest vote
-with their similarity as weight.
+A text becomes a vector of weighted term frequencies. A truncated singular value decomposition of
+the labelled documents' vectors gives the latent space (Deerwester et al., 1990). Their latent
+vectors are broadcast, every document's cosine with each of them is computed block by block, and the
+nearest vote with their similarity as weight.
 """
 
 from dataclasses import dataclass

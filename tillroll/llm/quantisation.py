@@ -44,8 +44,8 @@ class Quantiser(NamedTuple):
     def fit(cls, sample: np.ndarray, lists: int, subspaces: int, spacing: float) -> "Quantiser":
         """Fit to a sample whose width is a multiple of `subspaces`.
 
-        Centroids closer than `spacing` to an earlier one are dropped: they would only cut a group of
-        near copies into lists that all its members have to probe.
+        Centroids closer than `spacing` to an earlier one are dropped: they would only cut a group
+        of near copies into lists that all its members have to probe.
         """
         centroids = _codebook(sample, lists)
         crowded = np.tril(squared_distances(centroids, centroids) < spacing**2, -1).any(axis=1)
@@ -68,13 +68,15 @@ class Quantiser(NamedTuple):
         return squared_distances(np.ascontiguousarray(residuals.swapaxes(0, 1)), self.codebooks)
 
     def encode(self, points: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A byte per subspace for each point, and how far the point lies from what they stand for."""
+        """A byte per subspace for each point, and how far it lies from what they stand for."""
         tables = self.tables(points, lists)
         codes = tables.argmin(axis=2)
         errors = np.take_along_axis(tables, codes[..., None], 2).sum(axis=(0, 2))
         return codes.T.astype(np.uint8), np.sqrt(np.maximum(errors, 0))
 
-    def asymmetric_distances(self, queries: np.ndarray, number: int, codes: np.ndarray) -> np.ndarray:
+    def asymmetric_distances(
+        self, queries: np.ndarray, number: int, codes: np.ndarray
+    ) -> np.ndarray:
         """Squared distances from coded members (rows) of one list to exact queries (columns)."""
         distances = np.zeros((len(codes), len(queries)), np.float32)
         for table, code in zip(self.tables(queries, number), codes.T):

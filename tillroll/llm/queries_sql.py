@@ -10,7 +10,8 @@ WITH split AS (
     SELECT *, string_agg(word, ' ') OVER ahead AS phrase, count(*) OVER ahead AS size FROM words
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
 ), judged AS (
-    SELECT *, size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS later
+    SELECT *,
+        size = 20 AND row_number() OVER (PARTITION BY phrase ORDER BY doc_id, place) > 1 AS later
     FROM windows
 ), covered AS (
     SELECT *, bool_or(later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS removed

@@ -28,9 +28,9 @@ def remove_repeated_words(
     a smaller id, or further left in the same one. Sequences are judged on the input, not on what is
     left. `block_passages` bounds the reference that a task indexes and does not change the result.
 
-    Returns `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` (first word, exclusive end)
-    and the remaining `text`, with its own white space. Null, empty and short texts lose nothing;
-    rows without an id are left out and repeated ids count once.
+    Returns `doc_id`, `n_words`, `n_removed`, the maximal removed `spans` (first word, exclusive
+    end) and the remaining `text`, with its own white space. Null, empty and short texts lose
+    nothing; rows without an id are left out and repeated ids count once.
     """
     search = Search(Words, _find_repeats, min_words, -(-min_words // 3), block_passages)
     return remove_repeats(docs, search).select(

@@ -84,7 +84,9 @@ class ShardReader:
         low, high = (4 * offsets_of(self._blocks["words"])[[first, last]]).tolist()
         stream = self._file.read_at(high - low, self._words_at + low)
         words = np.frombuffer(stream, "<u4", len(stream) // 4)
-        rows = rans.decode(blocks["states"], blocks["words"], words, self._table, self._block_tokens)
+        rows = rans.decode(
+            blocks["states"], blocks["words"], words, self._table, self._block_tokens
+        )
         if [ids_crc32(row) for row in rows] != blocks["crc32"].tolist():
             raise ValueError("A block of a token shard is damaged")
         return rows.ravel()[start - first * self._block_tokens :][: end - start]

@@ -1,9 +1,10 @@
 """Shingle sets, and prefix signatures made of token combinations (Wang et al., 2016).
 
-Tokens are hashed shingles in one global order, rare ones first. Two similar sets share a token early
-in that order. Where a set has too few rare tokens for that, one frequent token would pair it with
-many others. So its prefix is extended, and frequent tokens are indexed only in combinations: pairs
-in the first frequent class, triples in the second. Similar sets still always share a signature.
+Tokens are hashed shingles in one global order, rare ones first. Two similar sets share a token
+early in that order. Where a set has too few rare tokens for that, one frequent token would pair it
+with many others. So its prefix is extended, and frequent tokens are indexed only in combinations:
+pairs in the first frequent class, triples in the second. Similar sets still always share a
+signature.
 
 Among rare tokens the longest come first, since long words are seldom put together twice by chance.
 A signature also names a level of set size, so sets of very different sizes share none.

@@ -31,11 +31,12 @@ def write_token_shards(
     shard_text_bytes: int = 12 << 20,
     block_tokens: int = 1 << 14,
 ) -> DataFrame:
-    """Write every text's token ids, followed by `end_id`, in order of `doc_id`; return the manifest.
+    """Write every text's token ids and `end_id`, in order of `doc_id`; return the manifest.
 
-    `folder` must be reachable from all executors; `tokenizer_file` is read here and sent to them.
-    A null or empty text is just `end_id`, and a text is never split between shards. Rows without an
-    id are left out. Rows that share an id are all written, since a mix repeats documents on purpose.
+    `folder` must be reachable from all executors; `tokenizer_file` is read here and sent to them. A
+    null or empty text is just `end_id`, and a text is never split between shards. Rows without an
+    id are left out. Rows that share an id are all written, since a mix repeats documents on
+    purpose.
     """
     if block_tokens < 1 or block_tokens % rans.LANES:
         raise ValueError(f"block_tokens must be a positive multiple of {rans.LANES}")

@@ -16,7 +16,8 @@ from tillroll.llm.texts import TEXT_BATCH_BYTES, Words
 
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(string.punctuation)}]*)")
-_PROBE = f" It's {_LETTERS},  1024 more\tof\r\nthem " + " ".join(f"end{c}" for c in string.punctuation)
+_PROBE = f" It's {_LETTERS},  1024 more\tof\r\nthem "
+_PROBE += " ".join(f"end{c}" for c in string.punctuation)
 
 
 class TextEncoder:

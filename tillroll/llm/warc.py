@@ -1,9 +1,9 @@
 """Web archives: writing pages with revisit records, and reading archives of any size in splits.
 
-An archive has no index, and a payload can hold bytes that look exactly like a record. So the task of
-each split lists candidates, each with the offset at which its successor would start. The true records
-are those that can be reached from offset 0. Pointer jumping finds them in logarithmically many steps:
-first within each split, then by joins between the splits of a file.
+An archive has no index, and a payload can hold bytes that look exactly like a record. So the task
+of each split lists candidates, each with the offset at which its successor would start. The true
+records are those that can be reached from offset 0. Pointer jumping finds them in logarithmically
+many steps: first within each split, then by joins between the splits of a file.
 """
 
 import uuid
@@ -53,8 +53,8 @@ def write_warc(
     """Write a record for each page (`page_id`, `url`, `html`); return the files' `path`, `length`.
 
     Of pages with equal payloads of `min_revisit_bytes` or more, the smallest id is the response and
-    the others revisit it. Without a `gzip_level` records are plain. Null html is an empty payload, a
-    null url becomes "about:blank", rows without an id are left out and repeated ids count once.
+    the others revisit it. Without a `gzip_level` records are plain. Null html is an empty payload,
+    a null url becomes "about:blank", rows without an id are left out and repeated ids count once.
     """
     stamp = f"{(date or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     suffix = ".warc" if gzip_level is None else ".warc.gz"
@@ -112,7 +112,8 @@ def read_warc(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
     longest = archives.agg(F.max("length")).first()[0] or 1
     entries = _split_entries(archives, splits, ((longest - 1) // split_bytes).bit_length())
     entered = entries.withColumn("start", F.col("offset") - F.col("offset") % split_bytes)
-    return spread(splits.drop("exits").join(entered, ["path", "start"]), "path", "start").mapInArrow(
+    chains = splits.drop("exits").join(entered, ["path", "start"])
+    return spread(chains, "path", "start").mapInArrow(
         lambda rows: _read_chains(rows, split_bytes), from_arrow_schema(_RECORDS)
     )
 
@@ -201,11 +202,12 @@ def _pointers(offsets: np.ndarray, successors: np.ndarray) -> np.ndarray:
 
 
 def _scan(batches: Batches, split_bytes: int) -> Batches:
-    """Add each split's candidates, their successors, and the `exits` where their chains leave it."""
+    """Add each split's candidates, their successors, and the `exits` where chains leave it."""
     for row in (batch.slice(place, 1) for batch in batches for place in range(batch.num_rows)):
         (split,) = row.to_pylist()
         with _split_reader(split, split_bytes) as read:
-            found = list(warc_records.candidates(read, split["start"], split["start"] + split_bytes))
+            start = split["start"]
+            found = list(warc_records.candidates(read, start, start + split_bytes))
         offsets, successors = np.array(found, np.int64).reshape(-1, 2).T
         last = _pointers(offsets, successors)
         for _ in range(len(last).bit_length()):
