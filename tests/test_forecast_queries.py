@@ -53,7 +53,8 @@ def test_the_report_scales_the_stored_forecast_by_scenario(spark, data_dir, dail
     assert np.allclose(report.total_forecast, future.yhat_ensemble.sum())
     for scenario in run_sql(data_dir, "FROM what_if_scenarios").to_pandas().itertuples():
         own = report[report.scenario_id == scenario.scenario_id]
-        series, factor = dict(list(own.groupby("series_name"))), 1 + scenario.demand_change_pct / 100
+        series = dict(list(own.groupby("series_name")))
+        factor = 1 + scenario.demand_change_pct / 100
         days = future[: max(scenario.horizon_days, 0)]
         weeks = days.groupby(days.ds.map(lambda day: day - timedelta(day.weekday()))).yhat_ensemble
         assert np.allclose(series["actual"].revenue, daily.y)

@@ -125,7 +125,8 @@ def forecast_page(
     source, future = best_forecast(warehouse)
     controls = {"demand_change_pct": demand_change_pct, "horizon_days": horizon_days}
     if scenarios is None:
-        scenarios = WHAT_IF_SCENARIOS.from_records(warehouse.spark, [{"scenario_id": 0, **controls}])
+        scenario = {"scenario_id": 0, **controls}
+        scenarios = WHAT_IF_SCENARIOS.from_records(warehouse.spark, [scenario])
 
     def headline() -> DataFrame:
         kpis = forecasts.forecast_kpis(daily, future)

@@ -41,7 +41,7 @@ def train(warehouse: Warehouse, features: DataFrame, seed: int = SEED) -> DataFr
 def score_current_customers(
     warehouse: Warehouse, features: DataFrame, as_of: datetime | None
 ) -> DataFrame:
-    """Store each customer's chance of churning, from the saved model and `features` `as_of` then."""
+    """Store each customer's chance of churning `as_of` a moment, given its `features` then."""
     scores = load_model(warehouse).score(features).withColumn("scored_at", timestamp_literal(as_of))
     return warehouse.replace(tables.CHURN_OUTLOOK, scores)
 

@@ -42,7 +42,9 @@ CUSTOMER_TOTALS = Table(
     key=("customer_id",),
 )
 CUSTOMER_INVOICES = Table(
-    "customer_invoices", {**_CUSTOMER, "invoice_no": "string"}, sort_by=("invoice_no", "customer_id")
+    "customer_invoices",
+    {**_CUSTOMER, "invoice_no": "string"},
+    sort_by=("invoice_no", "customer_id"),
 )
 RFM_SCORES = Table(
     "rfm_scores",
@@ -134,7 +136,12 @@ SCENARIO_FORECAST = Table(
 )
 FORECAST_BACKTEST = Table(
     "forecast_backtest",
-    {"cutoff": "date", **_DAY, "fit_days": "bigint", **_all("double", "y", *MAPES.values(), *MAPES)},
+    {
+        "cutoff": "date",
+        **_DAY,
+        "fit_days": "bigint",
+        **_all("double", "y", *MAPES.values(), *MAPES),
+    },
 )
 DEMAND_FORECAST = Table(
     "demand_forecast",

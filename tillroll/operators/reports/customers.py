@@ -117,7 +117,7 @@ def top_churn_risks(scores: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def churn_report(scores: DataFrame) -> DataFrame:
-    """The bands, histogram, thresholds and top list as one table, keyed by `widget` and `item_no`."""
+    """The bands, histogram, thresholds and top list as one table, by `widget` and `item_no`."""
     band_no = F.array_position(F.lit(list(RISK_BANDS)), F.col("churn_risk_label")).cast("int")
     report = risk_distribution(scores).select(
         F.lit("band").alias("widget"), band_no.alias("item_no"), "churn_risk_label", "customers"

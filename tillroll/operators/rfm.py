@@ -44,7 +44,7 @@ def with_recency(totals: DataFrame, snapshot: datetime | None = None) -> DataFra
 
 
 def rfm_metrics(lines: DataFrame, snapshot: datetime | None = None) -> DataFrame:
-    """Recency, frequency and monetary value of every customer with a clean line before `snapshot`."""
+    """Recency, frequency and monetary value of all who have a clean line before `snapshot`."""
     if snapshot is not None:
         lines = lines.where(F.col("invoice_ts") < timestamp_literal(snapshot))
     return with_recency(materialize(customer_totals(lines)), snapshot)

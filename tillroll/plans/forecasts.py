@@ -66,7 +66,7 @@ def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast dashboard on the fitted models, for each saved scenario, whose days are stored."""
+    """The forecast dashboard on the fitted models. Each saved scenario's days are stored."""
     warehouse = _warehouse_with_daily_sales(spark, data_dir)
     forecast.run(warehouse)
     scenarios = read_input(spark, data_dir, WHAT_IF_SCENARIOS)
