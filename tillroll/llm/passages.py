@@ -30,7 +30,7 @@ from tillroll.llm.texts import SPANS_DDL, SPANS_TYPE, TEXT_BATCH_BYTES, Bytes, u
 
 _CUT_BYTES = 4 << 20
 _ANCHORS_PER_COUNT = 1 << 19
-_WINDOWS_PER_SEARCH = 1 << 14
+_WINDOWS_PER_SEARCH, _UNITS_PER_SEARCH = 1 << 14, 1 << 19
 _WINDOWS_PER_SLICE = 1 << 15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
 
@@ -266,12 +266,13 @@ def _decide(batches: Batches, search: Search) -> Batches:
 
 
 def _blocks(passages: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
-    """Whole groups of passages, as many as make one search worthwhile."""
+    """Whole groups of passages, as many as make one search worthwhile and still fit a cache."""
     first, _ = arrays.runs(values(passages, "key"))
     bounds = np.append(first, passages.num_rows)
     windows = values(passages, "end") - values(passages, "start") - search.window + 1
     sizes = np.diff(arrays.offsets_of(windows)[bounds])
-    for groups in arrays.slices_by_weight(sizes, _WINDOWS_PER_SEARCH):
+    limit = min(_WINDOWS_PER_SEARCH, _UNITS_PER_SEARCH // search.window + 1)
+    for groups in arrays.slices_by_weight(sizes, limit):
         yield passages[bounds[groups.start] : bounds[groups.stop]]
 
 

@@ -18,7 +18,7 @@ from tillroll.llm.arrays import offsets_of, ranges
 from tillroll.llm.passages import Repeats, Search, remove_repeats
 from tillroll.llm.texts import Bytes
 
-_ROWS_PER_COMPARISON = 2048
+_ROWS_PER_COMPARISON = 512
 
 
 def remove_repeated_bytes(
@@ -79,14 +79,26 @@ def longest_previous_factors(order: np.ndarray, shared: np.ndarray, min_length:
 def _match_with_previous_smaller(
     positions: np.ndarray, shared: np.ndarray, min_length: int
 ) -> np.ndarray:
-    """Jump pointers up to the nearest smaller position, keeping the shortest prefix passed."""
-    previous, match = np.arange(len(positions)) - 1, shared.copy()
-    moving = np.flatnonzero(match >= min_length)
-    while len(moving := moving[positions[previous[moving]] > positions[moving]]):
-        passed = previous[moving]
-        match[moving] = np.minimum(match[moving], match[passed])
-        previous[moving] = previous[passed]
-        moving = moving[match[moving] >= min_length]
+    """The shortest prefix passed on the way up to the nearest smaller position.
+
+    Tables of minima over 1, 2, 4, ... suffixes let each search skip ahead in halving steps.
+    """
+    run_starts = np.flatnonzero(shared < min_length)
+    longest_run = int(np.diff(run_starts, append=len(shared)).max())
+    minima = [np.array([positions, shared], np.int32)]
+    for level in range((longest_run - 1).bit_length() - 1):
+        step, wider = 1 << level, minima[-1].copy()
+        np.minimum(minima[-1][:, step:], minima[-1][:, :-step], out=wider[:, step:])
+        minima.append(wider)
+
+    match = shared.copy()
+    moving = 1 + np.flatnonzero((shared[1:] >= min_length) & (positions[:-1] > positions[1:]))
+    own, previous, passed = positions[moving], moving - 1, shared[moving]
+    for level, (smallest, shortest) in reversed(list(enumerate(minima))):
+        skips = smallest.take(previous, mode="clip") > own
+        np.minimum(passed, shortest.take(previous, mode="clip"), out=passed, where=skips)
+        previous -= skips * (1 << level)
+    match[moving] = passed
     return np.where(match >= min_length, match, 0)
 
 
