@@ -114,22 +114,28 @@ def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """One row with the number of `raw` rows left after each rule; `clean` is their cleaned form.
 
     Duplicates are counted off before the quantity, price and time rules. Only the rows that those
-    rules reject need deduplicating here, as the rest are counted in `clean`.
+    rules reject need deduplicating here, as the rest are counted in `clean`. So one scan does: each
+    task sums up all its other rows in a single group before the shuffle.
     """
     known = _not_cancelled() & _has_customer()
     valid = F.coalesce(_is_positive() & _has_time(), F.lit(False))
-    filtered = raw.agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(_not_cancelled()).alias("after_cancellations"),
-        F.count_if(known).alias("after_anonymous"),
-    )
-    rejected = dedupe_lines(raw.where(known & ~valid)).agg(
-        F.count("*").alias("rejected"), F.count_if(_is_positive()).alias("undated")
+    rejected_line = (F.when(known & ~valid, F.col(name)).alias(name) for name in LINE_COLUMNS)
+    counts = {
+        "raw_rows": F.count("*"),
+        "after_cancellations": F.count_if(_not_cancelled()),
+        "after_anonymous": F.count_if(known),
+    }
+    filtered = (
+        raw.groupBy(*rejected_line)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+            F.count_if(_has_customer()).alias("rejected"),
+            F.count_if(_is_positive()).alias("undated"),
+        )
     )
     kept = clean.agg(F.count("*").alias("clean_rows"))
-    parts = filtered.unionByName(rejected, allowMissingColumns=True).unionByName(
-        kept, allowMissingColumns=True
-    )
+    parts = filtered.unionByName(kept, allowMissingColumns=True)
     raw_rows, clean_rows = F.sum("raw_rows"), F.sum("clean_rows")
     return parts.agg(
         raw_rows.alias("raw_rows"),
