@@ -41,6 +41,15 @@ def test_running_totals_continue_across_ranges(spark, skewed):
     assert list(totals.total_value) == list(skewed.groupby("group").value.transform("sum"))
 
 
+def test_running_totals_continue_across_batches_and_skip_nulls(spark):
+    rows = spark.range(120_000).selectExpr(
+        "id", "id div 50000 AS group", "2000000000 AS large", "if(id % 2 = 0, 0.5D, NULL) AS half"
+    )
+    totals = frame(ranking.with_running_totals(rows, ["id"], ["large", "half"], ["group"]), "id")
+    assert list(totals.running_large) == list((totals.id % 50_000 + 1) * 2_000_000_000)
+    assert list(totals.running_half) == list((totals.id % 50_000 // 2 + 1) / 2)
+
+
 def test_ties_share_their_average_rank(spark, skewed):
     ranked = ranking.with_average_rank(spark.createDataFrame(skewed), F.col("value"), "rank")
     assert column(ranked, "rank", "id") == list(skewed.value.rank(ascending=False))

@@ -7,8 +7,11 @@ Range bounds are sampled, so the ranges are materialized before they are read tw
 `by` names the non-null columns within which rows are ranked.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,10 +50,12 @@ def with_running_totals(
 ) -> DataFrame:
     """For each weight `w` add `running_w`, up to and including the row, and the group's `total_w`.
 
-    `order` must tell a group's rows apart, as it does after counting rows per value.
+    `order` must tell a group's rows apart, as it does after counting rows per value. Weights are
+    integers or doubles, and a null one counts as 0.
     """
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
     ranges = materialize(
-        rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        _summed_in_place(ordered, weights, by).withColumn("_range", F.spark_partition_id())
     )
     group = Window.partitionBy(*by)
     so_far = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -64,16 +69,41 @@ def with_running_totals(
             *(F.sum(w).over(group).alias(f"total_{w}") for w in weights),
         )
     )
-    within = (
-        Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
     return attach(ranges, offsets, [*by, "_range"]).select(
         *rows.columns,
-        *((F.col(f"_before_{w}") + F.sum(w).over(within)).alias(f"running_{w}") for w in weights),
+        *((F.col(f"_before_{w}") + F.col(f"_within_{w}")).alias(f"running_{w}") for w in weights),
         *(f"total_{w}" for w in weights),
     )
 
 
+def _summed_in_place(ordered: DataFrame, weights: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Add `_within_w`, the sum so far in the row's partition and group.
+
+    A window cannot be told that the rows already lie right, and would shuffle and sort them again.
+    """
+    sums = [f"_within_{w}" for w in weights]
+
+    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in filter(len, batches):
+            changed = np.zeros(len(batch) - 1, bool)
+            for name in by:
+                changed |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
+            continued = last is not None and all(last[name][0] == batch[name][0] for name in by)
+            for name in sums:
+                terms = batch[name].to_numpy().copy()
+                terms[0] += last[name][0].as_py() if continued else 0
+                for group in np.split(terms, np.flatnonzero(changed) + 1):
+                    np.cumsum(group, out=group)
+                batch = batch.set_column(batch.schema.get_field_index(name), name, pa.array(terms))
+            last = batch[-1:]
+            yield batch
+
+    zero = F.lit(0).cast("long")
+    widened = ordered.withColumns({name: F.coalesce(w, zero) for name, w in zip(sums, weights)})
+    return widened.mapInArrow(accumulate, widened.schema)
+
+
 def rows_at_positions(
     rows: DataFrame,
     value: str,
