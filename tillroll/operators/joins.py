@@ -18,6 +18,11 @@ def fits_broadcast(rows: DataFrame, copies: int = 1) -> bool:
     return rows.count() * copies <= MAX_BROADCAST_ROWS
 
 
+def broadcast_if_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Fixed-width `rows`, marked for broadcast if a known bound on their number allows it."""
+    return F.broadcast(rows) if at_most <= MAX_BROADCAST_ROWS else rows
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give each row the columns of `summary`, an aggregate with one narrow row per `keys`.
 
