@@ -101,3 +101,22 @@ def test_stored_documents_lose_every_repeated_string(spark, data_dir):
         key: (len(gone), sum(gone), len(spans_of(gone)), sha256(bytes(kept(encoded[key], gone))))
         for key, gone in plain_removal(encoded, 200, keep_first=False).items()
     }
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "256")
+    yield
+    spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_copies_that_arrive_in_several_batches(spark, many_partitions, tiny_batches, keep_first):
+    random = Random(2)
+    originals = [prose(random, 12) for _ in range(12)]
+    docs, texts = corpus(spark, [text for n, text in enumerate(originals, 1) for _ in range(n)])
+    encoded = {key: text.encode() for key, text in texts.items()}
+    found = by_id(remove_repeated_bytes(docs, 40, keep_first, block_passages=4))
+    for key, removed in plain_removal(encoded, 40, keep_first).items():
+        assert found[key]["spans"] == spans_of(removed)

@@ -36,6 +36,7 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 # A routed row is a passage (with `text`), a window (with `check`) or a span already decided.
 _ROUTED_DDL = "key bigint, check bigint, doc_id bigint, start int, end int, text binary"
+_SPAN_NAMES = ["doc_id", "start", "end"]
 
 
 class Repeats(NamedTuple):
@@ -242,27 +243,42 @@ def _covered(doc_id: np.ndarray, start: np.ndarray, window: int) -> list[np.ndar
 
 
 def _decide(batches: Batches, search: Search) -> Batches:
-    """The spans to remove, from routed rows in order of key and place."""
-    names = ["doc_id", "start", "end"]
-    for rows in arrays.whole_groups(batches, "key"):
+    """The spans to remove, from routed rows in order of key and place.
+
+    Only an anchor's passages wait for each other, and they are bounded in number. The copies of a
+    window stream through, however many batches of the corpus have reported one.
+    """
+    waiting: list[pa.RecordBatch] = []
+    last_window: list[pa.RecordBatch] = []
+    for rows in batches:
         has_text, has_check = (
             rows[name].is_valid().to_numpy(zero_copy_only=False) for name in ("text", "check")
         )
-        yield rows.filter(~has_text & ~has_check).select(names)
+        yield rows.filter(~has_text & ~has_check).select(_SPAN_NAMES)
 
-        windows = rows.filter(has_check)
+        windows = pa.concat_batches([*last_window, rows.filter(has_check)])
         first, count = arrays.runs(values(windows, "key"), values(windows, "check"))
         removed = np.ones(windows.num_rows, bool)
         removed[first] = False if search.keep_first else count > 1
-        yield windows.filter(removed).select(names)
-
-        for block in _blocks(rows.filter(has_text), search):
-            start = values(block, "start")
-            windows = values(block, "end") - start - search.window + 1
-            removed = search.find(utf8(block["text"]), values(block, "key"), search.window).removed
-            doc_id = np.repeat(values(block, "doc_id"), windows)[removed]
-            spans = _covered(doc_id, arrays.ranges(start, windows)[removed], search.window)
-            yield pa.record_batch(spans, names)
+        yield windows.filter(removed).select(_SPAN_NAMES)
+        last_window = [windows[-1:]]
+
+        passages = pa.concat_batches([*waiting, rows.filter(has_text)])
+        complete = arrays.runs(values(passages, "key"))[0].max(initial=0)
+        yield from _search_groups(passages[:complete], search)
+        waiting = [passages[complete:]]
+    for passages in waiting:
+        yield from _search_groups(passages, search)
+
+
+def _search_groups(passages: pa.RecordBatch, search: Search) -> Batches:
+    for block in _blocks(passages, search):
+        start = values(block, "start")
+        windows = values(block, "end") - start - search.window + 1
+        removed = search.find(utf8(block["text"]), values(block, "key"), search.window).removed
+        doc_id = np.repeat(values(block, "doc_id"), windows)[removed]
+        spans = _covered(doc_id, arrays.ranges(start, windows)[removed], search.window)
+        yield pa.record_batch(spans, _SPAN_NAMES)
 
 
 def _blocks(passages: pa.RecordBatch, search: Search) -> Iterator[pa.RecordBatch]:
