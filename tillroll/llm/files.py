@@ -11,6 +11,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.table import Table
+from tillroll.sources.warehouse import Warehouse
+
 
 def new_file(folder: str, suffix: str) -> tuple[str, pa.NativeFile]:
     """The name, relative to `folder`, of a file that did not exist, and a stream to fill it."""
@@ -26,14 +29,24 @@ def open_file(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
-def commit_manifest(files: DataFrame, folder: str) -> None:
-    """Run the job that writes `files` and record them. A folder takes only one manifest."""
-    files.write.mode("errorifexists").parquet(f"{folder}/manifest")
+def commit_manifest(files: DataFrame, folder: str, manifest: Table) -> None:
+    """Run the job that writes `files` and record them.
+
+    A write that failed may be tried again in its folder, but a finished one is never replaced.
+    """
+    if is_committed(files.sparkSession, folder, manifest):
+        raise FileExistsError(f"A manifest already exists in {folder}")
+    Warehouse(files.sparkSession, folder).replace(manifest, files)
+
+
+def is_committed(spark: SparkSession, folder: str, manifest: Table) -> bool:
+    """Whether a write to the folder has finished."""
+    return Warehouse(spark, folder).exists(manifest)
 
 
-def read_manifest(spark: SparkSession, folder: str, ddl: str) -> DataFrame:
-    """The committed files of a folder."""
-    return spark.read.schema(ddl).parquet(f"{folder}/manifest")
+def read_manifest(spark: SparkSession, folder: str, manifest: Table) -> DataFrame:
+    """The committed files of a folder; raises `MissingTable` if no write to it has finished."""
+    return Warehouse(spark, folder).read(manifest)
 
 
 def _locate(path: str) -> tuple[FileSystem, str]:

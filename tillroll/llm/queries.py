@@ -15,7 +15,7 @@ from tillroll.llm.quality import QualityModel
 from tillroll.llm.relative_lz import remove_repeated_words
 from tillroll.llm.secret_scan import RULES, scan_secrets
 from tillroll.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
-from tillroll.llm.token_shards import read_token_shards, write_token_shards
+from tillroll.llm.token_shards import has_token_shards, read_token_shards, write_token_shards
 from tillroll.llm.warc import archived_pages, read_warc, write_warc
 from tillroll.session import scratch_path
 from tillroll.sources.inputs import read_input
@@ -44,12 +44,18 @@ def plan_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, weights, share=1.0, max_epochs=3)
 
 
-def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token shards to a new folder, and describe each document as it is read back."""
+def export_tokens(
+    docs: DataFrame, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write token shards, unless `folder` has them, and describe each document as it is read back.
+
+    Without a `folder` they go to a new one in the shared folder.
+    """
     spark = docs.sparkSession
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    folder = scratch_path(spark, "tokens")
-    write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT)
+    folder = folder or scratch_path(spark, "tokens")
+    if not has_token_shards(spark, folder):
+        write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT)
     return read_token_shards(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )

@@ -19,8 +19,19 @@ from tillroll.llm.texts import utf8
 from tillroll.llm.tokenizing import TextEncoder
 from tillroll.operators.ranking import with_running_totals
 from tillroll.session import spread
+from tillroll.sources.table import Table
 
-_MANIFEST_DDL = "task int, shard int, file string, documents bigint, tokens bigint, bytes bigint"
+_MANIFEST = Table(
+    "manifest",
+    {
+        "task": "int",
+        "shard": "int",
+        "file": "string",
+        "documents": "bigint",
+        "tokens": "bigint",
+        "bytes": "bigint",
+    },
+)
 
 
 def write_token_shards(
@@ -72,10 +83,15 @@ def write_token_shards(
         .repartitionByRange("doc_id", "tie", "origin")
         .sortWithinPartitions("doc_id", "tie")
         .select("doc_id", "text", F.spark_partition_id().alias("task"))
-        .mapInArrow(write, _MANIFEST_DDL)
+        .mapInArrow(write, _MANIFEST.ddl)
     )
-    files.commit_manifest(shards, folder)
-    return files.read_manifest(spark, folder, _MANIFEST_DDL)
+    files.commit_manifest(shards, folder, _MANIFEST)
+    return files.read_manifest(spark, folder, _MANIFEST)
+
+
+def has_token_shards(spark: SparkSession, folder: str) -> bool:
+    """Whether `write_token_shards` has finished in a folder."""
+    return files.is_committed(spark, folder, _MANIFEST)
 
 
 def read_token_shards(spark: SparkSession, folder: str, part_tokens: int = 1 << 21) -> DataFrame:
@@ -106,7 +122,7 @@ def read_token_shards(spark: SparkSession, folder: str, part_tokens: int = 1 <<
                 }
             )
 
-    manifest, tokens = files.read_manifest(spark, folder, _MANIFEST_DDL), F.col("tokens")
+    manifest, tokens = files.read_manifest(spark, folder, _MANIFEST), F.col("tokens")
     parts = with_running_totals(manifest, ["task", "shard"], ["tokens"]).select(
         "file",
         (F.col("running_tokens") - tokens).alias("before"),

@@ -14,18 +14,19 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillroll.llm import arrays, files, warc_records
 from tillroll.llm.arrays import Batches
 from tillroll.llm.tables import one_per_id, or_empty
-from tillroll.session import materialize, spread
+from tillroll.session import materialize, spread, task_count
+from tillroll.sources.table import Table
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 
-_MANIFEST_DDL = "file string, length bigint"
+_MANIFEST = Table("manifest", {"file": "string", "length": "bigint"})
 _SPLITS_DDL = (
     "path string, length bigint, start bigint, "
     "offsets array<bigint>, successors array<bigint>, exits array<bigint>"
@@ -60,12 +61,17 @@ def write_warc(
     suffix = ".warc" if gzip_level is None else ".warc.gz"
     payload = or_empty("html").cast("binary").alias("payload")
     pages = one_per_id(pages, "page_id", payload, F.col("url").cast("string"))
-    # Small payloads get a key of their own, so that they neither revisit nor crowd a task.
+    # Small payloads get a key of their own, so that they never revisit.
     alone = F.when(F.length("payload") < min_revisit_bytes, F.col("page_id")).otherwise(0)
-    pages = pages.withColumns({"digest": F.sha2("payload", 256), "alone": alone})
+    # The salt deals the copies of one payload over all tasks; only a row per salt meets the others.
+    salt = F.pmod(F.xxhash64("page_id"), F.lit(task_count(pages.sparkSession)))
+    pages = pages.withColumns({"digest": F.sha2("payload", 256), "alone": alone, "salt": salt})
+    key, same_payload = ["digest", "alone", "salt"], Window.partitionBy("digest", "alone")
     originals = materialize(
-        pages.groupBy("digest", "alone")
+        pages.groupBy(key)
         .agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+        .withColumn("original", F.min("original").over(same_payload))
+        .withColumn("copies", F.sum("copies").over(same_payload))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
@@ -83,14 +89,14 @@ def write_warc(
                 length = out.tell()
             yield pa.record_batch({"file": [name], "length": [length]})
 
-    records = pages.join(originals, ["digest", "alone"], "left")
-    files.commit_manifest(records.mapInArrow(write, _MANIFEST_DDL), folder)
+    records = pages.join(originals, key, "left")
+    files.commit_manifest(records.mapInArrow(write, _MANIFEST.ddl), folder, _MANIFEST)
     return written_archives(pages.sparkSession, folder)
 
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
     """`path` and `length` of the archives that `write_warc` committed to a folder."""
-    manifest = files.read_manifest(spark, folder, _MANIFEST_DDL)
+    manifest = files.read_manifest(spark, folder, _MANIFEST)
     return manifest.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"), "length")
 
 
