@@ -5,6 +5,12 @@ an id are left out, and rows that share an id enter as one, with the greatest te
 of the documents table are passed on. An empty input gives an empty output at every stage.
 """
 
+import argparse
+import os
+from collections.abc import Sequence
+from functools import partial
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +19,12 @@ from tillroll.llm.jaccard import near_duplicates
 from tillroll.llm.queries import export_tokens, plan_mix, score_quality
 from tillroll.llm.tables import BENCHMARK, DOCUMENTS, one_per_id
 from tillroll.operators.joins import fits_broadcast
-from tillroll.session import materialize, scratch_path
+from tillroll.session import build_session, materialize, scratch_path
 from tillroll.sources.inputs import read_input
+from tillroll.sources.table import Table
+from tillroll.sources.warehouse import Warehouse
+
+TOKEN_INDEX = {"doc_id": "bigint", "start": "bigint", "n_tokens": "bigint", "ids_crc32": "bigint"}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +55,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return _with_copies(docs, counts.where(F.col("copies") != 1))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, folder: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token shards, and describe what is read back."""
-    return export_tokens(docs)
+    return export_tokens(docs, folder)
 
 
 STAGES = [
@@ -59,16 +71,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents of a folder, storing each result in the shared folder."""
-    docs, folder = read_input(spark, sf_dir, DOCUMENTS), scratch_path(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the documents of `sf_dir`, and return the result of the last.
+
+    Each result is stored as Parquet in `folder`, under its stage's name, and the token shards in
+    `shards` there. A stage that has finished in that folder is not run again, so a stopped run
+    resumes, and other input needs another folder. The default is a new one in the shared folder.
+    """
+    results = Warehouse(spark, folder or scratch_path(spark, "corpus"))
+    docs = read_input(spark, sf_dir, DOCUMENTS)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        table = Table(name, DOCUMENTS.columns)
+        if stage is write_tokens:
+            table, stage = Table(name, TOKEN_INDEX), partial(stage, folder=results.path("shards"))
+        if not results.exists(table):
+            results.replace(table, stage(spark, docs, sf_dir))
+        docs = results.read(table)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline from the command line, and print the size of its output."""
+    parser = argparse.ArgumentParser(description="From raw documents to coded training tokens.")
+    parser.add_argument("--input", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder that all executors share")
+    options = parser.parse_args(arguments)
+    folder = options.output if urlsplit(options.output).scheme else os.path.abspath(options.output)
+    index = run(build_session("corpus-pipeline"), options.input, folder=folder)
+    documents, tokens = index.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()
+    print(f"{documents} documents with {tokens} tokens in {folder}/shards")
+
+
 def _with_copies(docs: DataFrame, changes: DataFrame) -> DataFrame:
     """Each document as many times as `changes` (doc_id, copies) says, and otherwise once."""
     docs, changes = one_per_id(docs, *DOCUMENTS.columns), materialize(changes)
@@ -76,3 +109,7 @@ def _with_copies(docs: DataFrame, changes: DataFrame) -> DataFrame:
     copies = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
     repeated = docs.join(changes, "doc_id", "left").withColumn("_copy", F.explode(copies))
     return repeated.select(*DOCUMENTS.columns)
+
+
+if __name__ == "__main__":
+    main()
