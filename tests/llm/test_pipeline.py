@@ -1,15 +1,18 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm import support
 from tests.support import assert_same_rows, column
 from tillroll.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tillroll.llm.token_shards import read_token_shards
 from tillroll.session import materialize
 from tillroll.sources.inputs import read_input
 
 
-def test_each_stage_catches_what_is_planted_for_it(spark, data_dir, tmp_path):
+def test_each_stage_catches_what_is_planted_for_it(spark, data_dir, tmp_path, capsys):
     random = Random(11)
     texts = support.stored_texts(data_dir)
     good = [texts[row["doc_id"]] for row in support.stored(data_dir, "labels") if row["quality"]]
@@ -38,7 +41,15 @@ def test_each_stage_catches_what_is_planted_for_it(spark, data_dir, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for table in (LABELS, BENCHMARK):
         read_input(spark, data_dir, table).write.parquet(str(tmp_path / f"{table.name}.parquet"))
-    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), outputs[-1])
+    folder = str(tmp_path / "prepared")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(FileNotFoundError):
+        patch.setenv("TOKENIZER_DIR", str(tmp_path))
+        corpus_pipeline.run(spark, str(tmp_path), folder=folder)
+    # Only the last stage is left, so the resumed run ignores the other documents it is given.
+    corpus_pipeline.main(["--input", data_dir, "--output", folder])
+    assert capsys.readouterr().out.startswith(f"{kept[4].total()} documents")
+    assert_same_rows(corpus_pipeline.run(spark, str(tmp_path), folder=folder), outputs[-1])
+    assert Counter(column(read_token_shards(spark, f"{folder}/shards"), "doc_id")) == kept[4]
 
 
 def test_every_stage_takes_an_empty_table(spark, data_dir):
