@@ -96,7 +96,7 @@ def test_changed_settings_rebuild_the_whole_table(spark, warehouse):
     assert refresh.rfm_scores(warehouse, changed).first()[1:4] == (3, 1, 20)
 
 
-def test_a_delivery_opens_no_other_month(spark, warehouse, tmp_path):
+def test_neither_a_delivery_nor_compaction_opens_another_month(spark, warehouse, tmp_path):
     def deliver(*sales):
         merge_delivery(warehouse, raw_table(spark, list(sales)))
         kept = (refresh.customer_totals, refresh.reorder_points, refresh.customer_lapses)
@@ -113,6 +113,14 @@ def test_a_delivery_opens_no_other_month(spark, warehouse, tmp_path):
     assert (totals.frequency, totals.monetary, lapse.returned_at.month) == (2, 10, 6)
     assert (levels.avg_daily_demand, levels.std_daily_demand) == (5, pytest.approx(8**0.5))
 
+    warehouse.compact(tables.CLEANED_LINES)
+    assert len(warehouse.folders(tables.CLEANED_LINES)) == 2
+    assert deliver(line("2024-06-01", quantity=5)) == [totals, levels, lapse]
+    merge_delivery(warehouse, raw_table(spark, [line("2024-06-02", quantity=8, invoice_no="3")]))
+    warehouse.compact(tables.CLEANED_LINES)
+    totals, levels, _ = deliver(line("2024-06-02", quantity=3, invoice_no="2"))
+    assert (totals.frequency, totals.monetary, levels.avg_daily_demand) == (3, 21, 7)
+
 
 def test_a_new_baseline_restates_every_week(spark, warehouse):
     merge_delivery(warehouse, raw_table(spark, [line()]))

@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from tests.support import column
 from tillroll.session import CHECKPOINT_SETTING, scratch_path, shared_folder
 from tillroll.sources import warehouse as warehouses
 from tillroll.sources.table import Table
-from tillroll.sources.warehouse import MissingTable
+from tillroll.sources.warehouse import Commit, MissingTable
 
 LOG = Table("log", {"id": "bigint"})
 PRICES = Table("prices", {"code": "string", "price": "int"}, key=("code",))
@@ -55,6 +56,67 @@ def test_upserts_restate_and_withdraw_by_key(spark, warehouse, monkeypatch, max_
     assert (len(warehouse.folders(PRICES)), warehouse.head(PRICES).source_version) == (folders, 7)
 
 
+def spoil(folders):
+    """Deliberately corrupt the folders' files for the test, so that opening one would fail."""
+    paths = [path for folder in folders for path in Path(folder).glob("**/*.parquet")]
+    assert paths
+    for path in paths:
+        path.write_bytes(b"x" * path.stat().st_size)
+
+
+def test_merged_appends_still_tell_their_versions_apart(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_CHANGES", 2)
+    versions, folders = [], []
+    for number in range(10):
+        warehouse.append(LOG, spark.range(number, number + 1, numPartitions=1))
+        versions.append(warehouse.version(LOG))
+        folders.append(len(warehouse.folders(LOG)))
+    assert folders == [1, 2, 3, 3, 4, 3, 4, 4, 5, 3]
+    spoil(warehouse.superseded(LOG))
+    assert column(warehouse.read(LOG), "id") == list(range(10))
+    assert column(warehouse.read(LOG, versions[4]), "id") == list(range(5))
+    assert column(warehouse.appended_between(LOG, versions[2], versions[5]), "id") == [3, 4, 5]
+    assert column(warehouse.appended_between(LOG, versions[7], versions[9]), "id") == [8, 9]
+
+
+def test_compacting_appends_leaves_the_history_unread(spark, warehouse):
+    for number in range(4):
+        warehouse.append(LOG, spark.range(number, number + 1), source_version=number)
+    history = warehouse.folders(LOG)[0]
+    spoil([history])
+    for _ in range(2):
+        warehouse.compact(LOG)
+        assert warehouse.folders(LOG)[:-1] == [history]
+        assert (warehouse.version(LOG), warehouse.head(LOG).source_version) == (5, 3)
+    assert column(warehouse.appended_between(LOG, 1, 5), "id") == [1, 2, 3]
+    assert warehouse.appended_between(LOG, 4, 5).isEmpty()
+
+
+def test_a_stopped_merge_hides_nothing_and_can_be_repeated(spark, warehouse):
+    for number in range(3):
+        warehouse.append(LOG, spark.range(number, number + 1))
+    stopped = Path(warehouse.path(LOG.name), Commit(4, warehouses.CHANGE, 0, first=2).folder)
+    stopped.mkdir()
+    assert (column(warehouse.read(LOG), "id"), warehouse.superseded(LOG)) == ([0, 1, 2], [])
+    warehouse.compact(LOG)
+    assert column(warehouse.read(LOG), "id") == [0, 1, 2]
+    assert len(warehouse.folders(LOG)) == 2 and str(stopped) in warehouse.superseded(LOG)
+
+
+def test_merged_upserts_keep_their_order(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_CHANGES", 3)
+    table = Table("prices", PRICES.columns, PRICES.key, partition_by=("code",))
+    warehouse.upsert(table, prices(spark, {"a": 1, "b": 1, "c": 1}))
+    warehouse.upsert(table, prices(spark, {"a": 9, None: 9}), withdrawn=prices(spark, {"b": 1}))
+    warehouse.upsert(table, prices(spark, {"a": 2}), withdrawn=prices(spark, {"c": 1}))
+    warehouse.upsert(table, prices(spark, {"c": 3}))
+    warehouse.upsert(table, prices(spark, {None: 4}))
+    assert len(warehouse.folders(table)) == 3
+    spoil(warehouse.superseded(table))
+    assert dict(warehouse.read(table).collect()) == {"a": 2, "c": 3, None: 4}
+    assert dict(warehouse.read(table, version=2).collect()) == {"a": 9, "c": 1, None: 9}
+
+
 def test_scratch_space_is_where_the_session_says(spark):
     assert scratch_path(spark, "x").startswith(shared_folder(spark))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)

@@ -4,9 +4,12 @@ Every write goes to a new folder, `<root>/<table>/commit=<version>-<kind>-<sourc
 counts only once Spark has marked it with `_SUCCESS`. A table is its latest `full` commit plus the
 `change` commits after it. Nothing is overwritten or deleted, so a DataFrame that has been read
 stays valid while the table moves on. Each table takes one writer at a time.
+
+So that small folders do not pile up, a run of changes is now and then merged into one. Its rows
+keep the `_version` that wrote them, so readers see no difference.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +22,8 @@ FULL, CHANGE = "full", "change"
 
 # A keyed table without partitions is rewritten after this many upserts, which keeps reads cheap.
 MAX_UPSERTS = 16
+# Any other table has only its changes merged, when this many new ones have gathered.
+MAX_CHANGES = 16
 
 
 class MissingTable(LookupError):
@@ -29,20 +34,29 @@ class MissingTable(LookupError):
 
 
 class Commit(NamedTuple):
-    """One write to a table. `source_version` is the version of the table it was derived from."""
+    """One write to a table, which holds the versions from `first` on: its own, unless it merges.
+
+    `source_version` is the version of the table it was derived from.
+    """
 
     version: int
     kind: str
     source_version: int
+    first: int
+
+    @property
+    def span(self) -> int:
+        return self.version - self.first + 1
 
     @property
     def folder(self) -> str:
-        return f"commit={self.version:09d}-{self.kind}-{self.source_version}"
+        name = f"commit={self.version:09d}-{self.kind}-{self.source_version}"
+        return f"{name}-{self.first}" if self.span > 1 else name
 
     @classmethod
-    def from_path(cls, path: str) -> "Commit":
-        version, kind, source_version = path.rsplit("commit=", 1)[1].split("/")[0].split("-")
-        return cls(int(version), kind, int(source_version))
+    def from_folder(cls, name: str) -> "Commit":
+        version, kind, source_version, *first = name.removeprefix("commit=").split("-")
+        return cls(int(version), kind, int(source_version), int(first[0] if first else version))
 
 
 class Warehouse:
@@ -63,7 +77,7 @@ class Warehouse:
 
     def head(self, table: Table) -> Commit | None:
         """The table's latest finished commit, if it has one."""
-        return max(self._finished(table), default=None)
+        return next(self._newest_first(table), None)
 
     def version(self, table: Table) -> int:
         """The number of the table's latest finished commit; raises `MissingTable` without one."""
@@ -84,13 +98,13 @@ class Warehouse:
         if not commits:
             raise MissingTable(table, self.root)
         if not table.key or len(commits) == 1:
-            return self._scan(table, commits).where(partitions).select(*table.columns)
+            return self._scan(table, commits, version).where(partitions).select(*table.columns)
         base = self._scan(table, commits[:1]).where(partitions)
         changes = (
-            self._scan(table, commits[1:])
+            self._scan(table, commits[1:], version)
             .where(partitions)
             .groupBy(*table.key)
-            .agg(F.max_by(F.struct(*table.columns, "withdrawn"), "commit").alias("latest"))
+            .agg(F.max_by(F.struct(*table.columns, "withdrawn"), "_version").alias("latest"))
             .select("latest.*")
         )
         same_key = [base[name].eqNullSafe(changes[name]) for name in table.key]
@@ -99,10 +113,10 @@ class Warehouse:
 
     def appended_between(self, table: Table, after: int, up_to: int) -> DataFrame | None:
         """Rows appended between two versions; None if the table was replaced in between."""
-        later = [commit for commit in self._finished(table) if after < commit.version <= up_to]
+        later = [commit for commit in self._live(table, up_to) if commit.version > after]
         if any(commit.kind == FULL for commit in later):
             return None
-        return self._scan(table, later).select(*table.columns)
+        return self._scan(table, later, up_to, after).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame, source_version: int = 0) -> DataFrame:
         """Make `rows` the whole content of the table, and return them as stored."""
@@ -124,8 +138,9 @@ class Warehouse:
         """Add rows to a table that has no key, creating it if need be."""
         if table.key:
             raise ValueError(f"Table {table.name} has a key; use upsert")
-        kind = CHANGE if self.exists(table) else FULL
-        self._write(table, table.conform(rows), kind, source_version)
+        earlier = self._live(table)
+        self._merge(table, _due_for_merging(earlier[1:]))
+        self._write(table, table.conform(rows), CHANGE if earlier else FULL, source_version)
 
     def upsert(
         self,
@@ -141,6 +156,8 @@ class Warehouse:
         if not earlier:
             self.replace(table, rows, source_version)
             return
+        if table.partition_by:
+            self._merge(table, _due_for_merging(earlier[1:]))
         changes = table.conform(rows).withColumn("withdrawn", F.lit(False))
         if withdrawn is not None:
             changes = changes.union(table.conform(withdrawn).withColumn("withdrawn", F.lit(True)))
@@ -149,22 +166,34 @@ class Warehouse:
             self.compact(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table's commits as one."""
-        self.replace(table, self.read(table), self.head(table).source_version)
+        """Rewrite a keyed table without its outdated rows; of another, merge what was appended."""
+        if table.key:
+            self.replace(table, self.read(table), self.head(table).source_version)
+        else:
+            self._merge(table, self._live(table)[1:])
 
     def folders(self, table: Table) -> list[str]:
         """The folders that hold the table's current content."""
         return [self._folder(table, commit) for commit in self._live(table)]
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders older than the table's current content, which a retention policy may expire."""
+        """Earlier folders that the table no longer needs, which a retention policy may expire."""
         live = self._live(table)
-        older = [commit for commit in self._list(table, "commit=*") if live and commit < live[0]]
-        return [self._folder(table, commit) for commit in older]
-
-    def _write(self, table: Table, rows: DataFrame, kind: str, source_version: int) -> Commit:
-        started = self._list(table, "commit=*")
-        commit = Commit(started[-1].version + 1 if started else 1, kind, source_version)
+        older = [commit for commit in self._started(table) if live and commit < live[-1]]
+        return [self._folder(table, commit) for commit in older if commit not in live]
+
+    def _merge(self, table: Table, changes: list[Commit]) -> None:
+        """Write one commit that stands for the table's latest `changes`."""
+        if len(changes) > 1:
+            rows = self._scan(table, changes).select(*table.columns, "withdrawn", "_version")
+            self._write(table, rows, CHANGE, changes[-1].source_version, changes[0].first)
+
+    def _write(
+        self, table: Table, rows: DataFrame, kind: str, source_version: int, first: int = 0
+    ) -> Commit:
+        started = self._started(table)
+        version = started[-1].version + 1 if started else 1
+        commit = Commit(version, kind, source_version, first or version)
         writer = table.arrange(rows).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
             self._folder(table, commit),
@@ -174,28 +203,63 @@ class Warehouse:
         )
         return commit
 
-    def _scan(self, table: Table, commits: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.ddl}, withdrawn boolean, commit string")
+    def _scan(
+        self, table: Table, commits: list[Commit], up_to: int | None = None, after: int = 0
+    ) -> DataFrame:
+        """The commits' rows that were written between two versions, each with its `_version`."""
+        schema = f"{table.ddl}, withdrawn boolean, _version bigint, commit string"
         folders = [self._folder(table, commit) for commit in commits]
-        return reader.load(
+        rows = self.spark.read.schema(schema).load(
             folders, table.file_format, basePath=self.path(table.name), **table.file_options
         )
+        written = F.expr("coalesce(_version, CAST(substring_index(`commit`, '-', 1) AS bigint))")
+        rows = rows.withColumn("_version", written)
+        if any(commit.first <= after for commit in commits):
+            rows = rows.where(F.col("_version") > after)
+        if up_to is not None and any(commit.version > up_to for commit in commits):
+            rows = rows.where(F.col("_version") <= up_to)
+        return rows
 
     def _folder(self, table: Table, commit: Commit) -> str:
         return f"{self.path(table.name)}/{commit.folder}"
 
     def _live(self, table: Table, version: int | None = None) -> list[Commit]:
-        live: list[Commit] = []
-        for commit in self._finished(table):
-            if version is None or commit.version <= version:
-                live = [commit] if commit.kind == FULL else [*live, commit]
-        return live
-
-    def _finished(self, table: Table) -> list[Commit]:
-        return self._list(table, "commit=*/_SUCCESS")
-
-    def _list(self, table: Table, pattern: str) -> list[Commit]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(table.name)}/{pattern}")
-        files = path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
-        found = files.globStatus(path) or []
-        return sorted(Commit.from_path(status.getPath().toString()) for status in found)
+        return sorted(self._newest_first(table, version))
+
+    def _newest_first(self, table: Table, version: int | None = None) -> Iterator[Commit]:
+        """The finished commits that make up a version. Superseded folders are not looked into."""
+        files, root = self._locate(self.path(table.name))
+        covered_from = None
+        for commit in reversed(self._started(table)):
+            too_new = version is not None and commit.first > version
+            covered = covered_from is not None and commit.version >= covered_from
+            if too_new or covered or not files.exists(root.suffix(f"/{commit.folder}/_SUCCESS")):
+                continue
+            yield commit
+            if commit.kind == FULL:
+                return
+            covered_from = commit.first
+
+    def _started(self, table: Table) -> list[Commit]:
+        files, pattern = self._locate(f"{self.path(table.name)}/commit=*")
+        found = files.globStatus(pattern) or []
+        return sorted(Commit.from_folder(status.getPath().getName()) for status in found)
+
+    def _locate(self, location: str) -> tuple:
+        """Hadoop's file system and path for a location."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _due_for_merging(changes: list[Commit]) -> list[Commit]:
+    """The unmerged changes, once they are many, with the earlier merges that they have outgrown.
+
+    A row is rewritten only into a commit of at least twice as many versions. Both its rewrites and
+    the table's folders thus grow with the logarithm of the number of changes.
+    """
+    start = sum(commit.span > 1 for commit in changes)
+    if len(changes) - start < MAX_CHANGES:
+        return []
+    while start and changes[start - 1].span <= changes[-1].version - changes[start].first + 2:
+        start -= 1
+    return changes[start:]
