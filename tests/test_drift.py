@@ -1,11 +1,13 @@
 import itertools
 import math
+import time
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.support import frame, run_sql
+from tillroll.functions.interleavings import exact_ks_tail
 from tillroll.operators import drift
 from tillroll.plans import churn_sql, lines_sql
 from tillroll.plans import drift as drift_queries
@@ -112,6 +114,23 @@ def test_the_exact_p_value_does_not_jump_with_the_size(spark, rows):
     assert p_value == pytest.approx(2 / 4**3, abs=0.001)
 
 
+@pytest.mark.parametrize("lead", [700, 100_000])
+def test_exact_p_values_of_large_sides_are_quick_and_follow_the_reflection_formula(lead):
+    rows, started = 200_000, time.process_time()
+    found = exact_ks_tail(rows, rows, lead / rows)
+    assert time.process_time() - started < 30
+    reflections = np.cumprod((rows - np.arange(rows)) / (rows + 1 + np.arange(rows)))
+    terms = reflections[lead - 1 :: lead]
+    assert found == pytest.approx(2 * (terms[::2].sum() - terms[1::2].sum()), abs=1e-9)
+
+
+def test_the_exact_p_value_of_large_unequal_sides_is_near_the_limiting_one(spark):
+    baseline = spark.range(7000).selectExpr("(id + 0.5) / 7000 AS x")
+    current = spark.range(3000).selectExpr("(id + 0.5) / 3000 + 0.025 AS x")
+    exact, limiting = (drift.ks_drift(baseline, current, ["x"], e).first() for e in (True, False))
+    assert exact.p_value == pytest.approx(limiting.p_value, abs=0.004) and not exact.drifted
+
+
 @pytest.mark.parametrize("drifted, advised", [(3, False), (4, True)])
 def test_retraining_needs_more_than_three_in_ten(spark, drifted, advised):
     results = spark.range(10).selectExpr(f"id < {drifted} AS drifted")
