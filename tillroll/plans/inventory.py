@@ -9,6 +9,7 @@ from tillroll.operators import inventory
 from tillroll.operators.inventory import PRODUCT
 from tillroll.operators.reports import stock
 from tillroll.plans.lines import feed_lines, history, warehouse_with_history
+from tillroll.session import spool
 from tillroll.sources.inputs import STOCK_COUNTS, WHAT_IF_SCENARIOS, read_input
 from tillroll.sources.warehouse import Warehouse
 
@@ -84,7 +85,9 @@ def what_if_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_forecast_reorder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock code's reorder plan from its own unit forecast and its counted stock."""
-    warehouse, lines = Warehouse.scratch(spark), history(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
+    needed = ("stock_code", "invoice_date", "quantity", "total_amount")
+    lines = spool(history(spark, data_dir).select(*needed))
     forecast.forecast_product_demand(warehouse, lines)
     counts = read_input(spark, data_dir, STOCK_COUNTS)
     return inventory_jobs.plan_from_forecast(warehouse, lines, counts)
