Hold one total per customer and period in rfm_as_of_date

Symptom: rfm_as_of_date kept every invoice in memory once per report period, in tasks sized for a single copy, so they outgrow their memory as the history grows.
Evidence: On 6.0 million lines, 1.2 million invoice days became 5.9 million groups; the two stages of the distinct count held 168 and 126 MB in a task and shuffled 251 MB.
Fix: Mark each invoice's first day once and count the marks. Deal the invoices by customer to tasks whose number grows with rows times periods, and part bulk buyers by invoice.
Effect: at 1 GB of input CPU 915 -> 704 s, shuffle 6.53 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 839 -> 206 MB; at 6 GB of input CPU 5158 -> 2868 s, shuffle 39.33 -> 24.10 GB, spill 10.25 -> 0.00 GB, read 5.89 -> 5.89 GB, longest task 40 -> 11 s, peak JVM execution memory of a task 1141 -> 805 MB; with hot keys, at 1 GB of input CPU 1168 -> 783 s, shuffle 7.07 -> 4.38 GB, spill 2.18 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 36 -> 9 s, peak JVM execution memory of a task 919 -> 235 MB.

@@ -144,6 +144,24 @@ def deal(lines: DataFrame, *keys: str, if_crowded: str) -> DataFrame:
     return lines.repartition(tasks_for(lines.sparkSession, count), *keys)
 
 
+def deal_by_customer(rows: DataFrame, if_crowded: str, copies: int = 1) -> DataFrame:
+    """Deal stored rows by customer, to tasks that have room for `copies` of each row.
+
+    The scan that counts the rows also draws a few for each task. Only customers with so many rows
+    that they are drawn twice are parted further: the added column `part` holds their `if_crowded`,
+    and null for all others. Groups that include `customer_id` and `part` need no other shuffle.
+    """
+    customer, count = F.col("customer_id"), F.col("count")
+    drawn = F.rand(SEED) < copies * PROBES_PER_TASK / LINES_PER_TASK
+    probes = rows.select(F.when(drawn, customer).alias("customer_id")).groupBy(customer).count()
+    total, crowded = probes.agg(
+        F.zeroifnull(F.sum(count)), F.collect_list(F.when(count > 1, customer))
+    ).first()
+    parted = rows.withColumn("part", F.when(customer.isin(crowded), F.col(if_crowded)))
+    keys = ["customer_id", "part"] if crowded else ["customer_id"]
+    return parted.repartition(tasks_for(rows.sparkSession, total * copies), *keys)
+
+
 def _gather_copies(raw: DataFrame, by_time: bool) -> DataFrame:
     """Bring equal lines together, in tasks whose size does not depend on that of the table.
 

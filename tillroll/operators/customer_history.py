@@ -1,10 +1,11 @@
 """RFM segments as they stood in the past, and how customers have moved between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_interval, whole_days
 from tillroll.operators.churn.features import churn_cutoff, customer_activity, with_scores_of
+from tillroll.operators.cleaning import deal_by_customer
 from tillroll.operators.joins import attach, under_each
 from tillroll.operators.rfm import METRICS, customer_totals, with_scores
 from tillroll.session import materialize
@@ -67,6 +68,8 @@ def scores_at_period_ends(lines: DataFrame, periods: DataFrame) -> DataFrame:
     """RFM scores as they stood when each period's `end_date` was over, from earlier lines alone.
 
     An open end stands for a day after the latest line. Lines are first summed per invoice and day.
+    An invoice counts on its first day, so a task holds one total per customer and period, however
+    many invoices there are.
     """
     sold = F.col("invoice_ts")
     invoices = materialize(
@@ -78,9 +81,16 @@ def scores_at_period_ends(lines: DataFrame, periods: DataFrame) -> DataFrame:
     snapshots = attach(periods, invoices.agg(F.max(sold).alias("_latest"))).select(
         "period_id", (end + day_interval(1)).alias("snapshot_ts")
     )
-    earlier = under_each(invoices, snapshots).where(sold < F.col("snapshot_ts"))
+    dealt = deal_by_customer(invoices, if_crowded="invoice_no", copies=periods.count())
+    days = dealt.withColumn("first_day", _is_first(sold, "customer_id", "part", "invoice_no"))
+    ends = snapshots.withColumn("first_copy", _is_first(F.col("period_id"), *snapshots.columns))
+    earlier = (
+        under_each(days, ends)
+        .where(sold < F.col("snapshot_ts"))
+        .withColumn("is_new", F.col("first_day") & F.col("first_copy"))
+    )
     metrics = (
-        customer_totals(earlier, by=snapshots.columns)
+        customer_totals(earlier, by=snapshots.columns, mark="is_new")
         .withColumn("recency", whole_days(F.col("last_purchase"), F.col("snapshot_ts")))
         .select("period_id", "customer_id", "snapshot_ts", *METRICS)
     )
@@ -88,6 +98,10 @@ def scores_at_period_ends(lines: DataFrame, periods: DataFrame) -> DataFrame:
     return scored.withColumn("monetary", F.col("monetary").cast("double"))
 
 
+def _is_first(order: Column, *keys: str) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(order)) == 1
+
+
 def segment_moves(lines: DataFrame, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Customers, churners and later revenue per pair of segments at the churn cutoff and now.
 

@@ -23,11 +23,17 @@ _EXACT_TYPES = {"recency": "bigint", "frequency": "bigint", "monetary": MONEY}
 _CUTS = (1, 2, 3, 4)
 
 
-def customer_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per customer: the last purchase, the number of invoices and the exact amount spent."""
+def customer_totals(lines: DataFrame, by: Sequence[str] = (), mark: str | None = None) -> DataFrame:
+    """Per customer: the last purchase, the number of invoices and the exact amount spent.
+
+    If a boolean column `mark` is true on just one line of each invoice in a group, the invoices
+    are counted by it, and their numbers need not be held in memory.
+    """
+    number = F.col("invoice_no")
+    invoices = F.count(F.when(F.col(mark), number)) if mark else F.count_distinct(number)
     return lines.groupBy(*by, "customer_id").agg(
         F.max("invoice_ts").alias("last_purchase"),
-        F.count_distinct("invoice_no").alias("frequency"),
+        invoices.alias("frequency"),
         F.sum("total_amount").alias("monetary"),
     )
 
