Build the features of drift_job from baskets summed once

Symptom: drift_job shuffled the raw lines three times, for the cutoff, the sums and the products, and then scattered each customer's invoices and products before gathering them again.
Evidence: On 6.0 million lines (0.07 GB) it wrote 641 MB of shuffle and read 645 MB; removing repeated lines needs only 292 MB of that.
Fix: Sum each purchase with its products where cleaning leaves it, and keep these baskets in the shared folder for the run. Deal them by customer, parting only bulk buyers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 896 -> 1026 s, shuffle 6.69 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 2.10 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 386 -> 168 MB; at 6 GB of input CPU 3964 -> 4066 s, shuffle 42.96 -> 28.57 GB, spill 0.00 -> 0.00 GB, read 12.67 -> 12.94 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 924 -> 1037 s, shuffle 6.83 -> 4.95 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.12 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 386 -> 168 MB.

@@ -5,23 +5,27 @@ customer with no line after it has churned. With `churn_days` 0, all lines are h
 
 Several functions take the `source` of their clean lines: the stored lines, raw or clean, that they
 are read from. It changes no result. What copies cannot affect is then taken straight from it.
+Without a source, the `baskets` of clean lines may be passed in their place, with the same results.
 """
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_interval, timestamp_literal, whole_days
 from tillroll.functions.numbers import mean_amount, percentage, sample_deviation, squared
-from tillroll.operators.cleaning import deal, valid_lines
+from tillroll.operators.cleaning import deal, deal_by_customer, valid_lines
 from tillroll.operators.rfm import SCORES, with_recency, with_scores
-from tillroll.session import materialize
+from tillroll.session import materialize, spool
 from tillroll.settings import CHURN_DAYS
 
 RECENT_DAYS = 30
 
+# The nine sums and times of an invoice take the memory of several lines, so a task gets fewer.
+INVOICE_WEIGHT = 4
+
 BEHAVIOUR = (
     "total_revenue",
     "avg_order_value",
@@ -49,6 +53,29 @@ def _cutoff(lines: DataFrame, churn_days: int, source: DataFrame | None) -> date
     return churn_cutoff(lines if source is None else valid_lines(source), churn_days)
 
 
+def _purchases(lines: DataFrame, *more: Column) -> DataFrame:
+    return lines.groupBy("customer_id", "invoice_no", "invoice_ts").agg(
+        F.count("*").alias("lines"),
+        F.sum("total_amount").alias("amount"),
+        F.sum("quantity").alias("units"),
+        F.sum(squared(F.col("quantity"))).alias("squared_units"),
+        *more,
+    )
+
+
+def baskets(lines: DataFrame) -> DataFrame:
+    """The sums and `products` of each purchase, spooled from where cleaning left its lines.
+
+    Lines that are not stored are shuffled anew for the cutoff, the sums and the products. Baskets
+    serve all three, and can be probed for bulk buyers and so be dealt by customer.
+    """
+    return spool(_purchases(lines, F.collect_set("stock_code").alias("products")))
+
+
+def _are_baskets(lines: DataFrame) -> bool:
+    return "products" in lines.columns
+
+
 def customer_activity(lines: DataFrame, cutoff: datetime | None) -> DataFrame:
     """One row per customer, from a single pass over the clean lines.
 
@@ -61,17 +88,16 @@ def customer_activity(lines: DataFrame, cutoff: datetime | None) -> DataFrame:
 
 def _activity_at(lines: DataFrame, cutoffs: Sequence[datetime | None]) -> DataFrame:
     """`customer_activity` at each cutoff. The lines are summed once, and only sums are repeated."""
-    purchases = lines.groupBy("customer_id", "invoice_no", "invoice_ts").agg(
-        F.count("*").alias("lines"),
-        F.sum("total_amount").alias("amount"),
-        F.sum("quantity").alias("units"),
-        F.sum(squared(F.col("quantity"))).alias("squared_units"),
-    )
+    if _are_baskets(lines):
+        copies = INVOICE_WEIGHT * len(cutoffs)
+        purchases, part = deal_by_customer(lines, if_crowded="invoice_no", copies=copies), ["part"]
+    else:
+        purchases, part = _purchases(lines), []
     at_each = purchases.withColumn("cutoff_no", F.explode(F.lit(list(range(len(cutoffs))))))
     time, moment = F.col("invoice_ts"), F.array(*map(timestamp_literal, cutoffs))[at_each.cutoff_no]
     past = time <= moment
     recent = past & (time >= moment - day_interval(RECENT_DAYS))
-    invoices = at_each.groupBy("customer_id", "cutoff_no", "invoice_no").agg(
+    invoices = at_each.groupBy("customer_id", *part, "cutoff_no", "invoice_no").agg(
         F.max(time).alias("latest"),
         F.sum("amount").alias("spent"),
         F.sum(F.when(past, F.col("lines")).otherwise(0)).alias("past_lines"),
@@ -109,9 +135,13 @@ def _first_purchases(lines: DataFrame, source: DataFrame | None) -> DataFrame:
     There are nearly as many such pairs as lines, so merging them before a shuffle gains nothing.
     Lines that are dealt by customer need no other shuffle to be paired and counted.
     """
+    pair = ["customer_id", "stock_code"]
     if source is not None:
         lines = valid_lines(deal(source, "customer_id", if_crowded="stock_code"))
-    return lines.groupBy("customer_id", "stock_code").agg(F.min("invoice_ts").alias("first_bought"))
+    elif _are_baskets(lines):
+        bought = lines.withColumn("stock_code", F.explode_outer("products"))
+        lines, pair = deal_by_customer(bought, if_crowded="stock_code"), [*pair, "part"]
+    return lines.groupBy(*pair).agg(F.min("invoice_ts").alias("first_bought"))
 
 
 def behaviour_features(

@@ -13,7 +13,8 @@ from tillroll.sources.warehouse import Warehouse
 def drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the churn features, test each for drift, and return the results with the advice."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace(tables.CHURN_FEATURES, features.churn_features(history(spark, data_dir)))
+    baskets = features.baskets(history(spark, data_dir))
+    warehouse.replace(tables.CHURN_FEATURES, features.churn_features(baskets))
     return drift_jobs.run(warehouse)
 
 
